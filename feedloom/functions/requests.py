@@ -7,7 +7,7 @@ Everything stays in JVM-side expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import strip_unicode_ws
@@ -45,54 +45,63 @@ def _signed_int(text: Column, allow_ws: bool) -> Column:
     return F.when(core != "", core.try_cast("bigint"))
 
 
-def parse_get(url: Column) -> Column:
-    """Struct(user_id, tags, valid, reason) for a GET request URL."""
-    has_user, user_text = query_param(url, "userid")
-    has_tag, tag_text = query_param(url, "tag")
-    user_id = _signed_int(user_text, allow_ws=False)
+def parse_get(df: DataFrame, url: str = "url") -> DataFrame:
+    """Add user_id, tags, valid and reason parsed from a GET request URL.
+
+    Intermediate values are separate projections, so each is computed once.
+    """
+    has_user, user_text = query_param(F.col(url), "userid")
+    has_tag, tag_text = query_param(F.col(url), "tag")
+    step = df.select(
+        "*",
+        has_user.alias("__hu"),
+        user_text.alias("__ut"),
+        has_tag.alias("__ht"),
+        tag_text.alias("__tt"),
+    ).withColumn("__uid", _signed_int(F.col("__ut"), allow_ws=False))
     reason = (
-        F.when(~has_user, F.lit("missing_userid"))
-        .when(~has_tag, F.lit("missing_tag"))
-        .when(user_id.isNull(), F.lit("bad_userid"))
-    )
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, user_id).alias("user_id"),
-        F.when(valid, tag_text).alias("tags"),
-        valid.alias("valid"),
-        reason.alias("reason"),
+        F.when(~F.col("__hu"), F.lit("missing_userid"))
+        .when(~F.col("__ht"), F.lit("missing_tag"))
+        .when(F.col("__uid").isNull(), F.lit("bad_userid"))
     )
+    return _finish(step.withColumn("reason", reason), "__uid", "__tt")
 
 
-def parse_post(body: Column) -> Column:
-    """Struct(user_id, tags, valid, reason) for a POST request body.
+def parse_post(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add user_id, tags, valid and reason parsed from a POST request body.
 
     The body must be a JSON object (a repeated key takes its last value).
     ``userId`` may be a JSON integer, a JSON number (truncated toward zero) or
     a string holding an optionally signed decimal integer; ``userTags`` must
     be a JSON string.
     """
-    is_object = F.json_object_keys(body).isNotNull()
-    parsed = F.from_json(body, "userId VARIANT, userTags VARIANT")
-    uid, tags = parsed.getField("userId"), parsed.getField("userTags")
+    step = df.select(
+        "*",
+        F.json_object_keys(F.col(body)).isNotNull().alias("__obj"),
+        F.from_json(F.col(body), "userId VARIANT, userTags VARIANT").alias("__p"),
+    )
+    uid, tags = F.col("__p.userId"), F.col("__p.userTags")
     uid_type = F.schema_of_variant(uid)
-    uid_number = F.try_variant_get(uid, "$", "bigint")
-    uid_string = _signed_int(F.try_variant_get(uid, "$", "string"), allow_ws=True)
-    user_id = (
-        F.when(uid_type == "STRING", uid_string)
-        .when(uid_type.isin("BIGINT", "DOUBLE") | uid_type.startswith("DECIMAL"), uid_number)
+    user_id = F.when(
+        uid_type == "STRING", _signed_int(F.try_variant_get(uid, "$", "string"), allow_ws=True)
+    ).when(
+        uid_type.isin("BIGINT", "DOUBLE") | uid_type.startswith("DECIMAL"),
+        F.try_variant_get(uid, "$", "bigint"),
     )
     tag_text = F.when(F.schema_of_variant(tags) == "STRING", F.try_variant_get(tags, "$", "string"))
+    step = step.withColumn("__uid", user_id).withColumn("__tt", tag_text)
     reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
-        .when(uid.isNull(), F.lit("missing_userId"))
-        .when(user_id.isNull(), F.lit("bad_userId"))
-        .when(tag_text.isNull(), F.lit("bad_userTags"))
+        F.when(~F.coalesce(F.col("__obj"), F.lit(False)), F.lit("bad_json"))
+        .when(F.col("__p.userId").isNull(), F.lit("missing_userId"))
+        .when(F.col("__uid").isNull(), F.lit("bad_userId"))
+        .when(F.col("__tt").isNull(), F.lit("bad_userTags"))
     )
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, user_id).alias("user_id"),
-        F.when(valid, tag_text).alias("tags"),
-        valid.alias("valid"),
-        reason.alias("reason"),
+    return _finish(step.withColumn("reason", reason), "__uid", "__tt")
+
+
+def _finish(df: DataFrame, uid: str, tags: str) -> DataFrame:
+    valid = F.col("reason").isNull()
+    out = df.withColumn("valid", valid).withColumn("user_id", F.when(valid, F.col(uid))).withColumn(
+        "tags", F.when(valid, F.col(tags))
     )
+    return out.drop(*[c for c in out.columns if c.startswith("__")])

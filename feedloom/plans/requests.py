@@ -13,26 +13,19 @@ from feedloom.sources.tables import read_table
 def request_log(requests: DataFrame) -> DataFrame:
     """Every logged request as (request_id, method, user_id, tags, valid,
     reason); GET rows parse the URL, POST rows the JSON body."""
-    parsed = (
-        F.when(F.col("method") == "GET", parse_get(F.col("url")))
-        .when(F.col("method") == "POST", parse_post(F.col("body")))
-        .otherwise(
-            F.struct(
-                F.lit(None).cast("bigint").alias("user_id"),
-                F.lit(None).cast("string").alias("tags"),
-                F.lit(False).alias("valid"),
-                F.lit("bad_method").alias("reason"),
-            )
-        )
-    )
-    return requests.select("request_id", "method", parsed.alias("p")).select(
+    cols = ["request_id", "method", "user_id", "tags", "valid", "reason"]
+    base = requests.select("request_id", "method", "url", "body")
+    gets = parse_get(base.where(F.col("method") == "GET"))
+    posts = parse_post(base.where(F.col("method") == "POST"))
+    other = base.where(~F.col("method").isin("GET", "POST") | F.col("method").isNull()).select(
         "request_id",
         "method",
-        F.col("p.user_id").alias("user_id"),
-        F.col("p.tags").alias("tags"),
-        F.col("p.valid").alias("valid"),
-        F.col("p.reason").alias("reason"),
+        F.lit(None).cast("bigint").alias("user_id"),
+        F.lit(None).cast("string").alias("tags"),
+        F.lit(False).alias("valid"),
+        F.lit("bad_method").alias("reason"),
     )
+    return gets.select(cols).unionByName(posts.select(cols)).unionByName(other)
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
