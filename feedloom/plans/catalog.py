@@ -6,37 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.catalog import hot_order, catalogue, join_tags as match_tags, like_pattern, rank_within
+from feedloom.operators.ordering import dense_positions
 from feedloom.plans.requests import split_request_tags, valid_requests
 from feedloom.sources.tables import read_table
 
 
 def ranked_hot(articles: DataFrame) -> DataFrame:
     """Whole catalogue in hot order: pv desc, publish_time desc (as text),
-    NULLs last in both, then news_id; ``pos`` is the 0-based place.
-
-    A range-partitioned sort orders the table across many tasks; each row's
-    position is its partition's offset (from a per-partition count, a table
-    of one row per partition) plus its index inside the partition. No
-    single-partition window is involved.
-    """
+    NULLs last in both, then news_id; ``pos`` is the 0-based place."""
     cat = catalogue(articles).select("news_id", "pv", "publish_time")
-    ordered = cat.orderBy(*hot_order()).withColumn("__part", F.spark_partition_id())
-    counts = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__part",
-        F.coalesce(
-            F.sum("__n").over(
-                Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__off"),
-    )
-    local = Window.partitionBy("__part").orderBy(*hot_order())
-    return (
-        ordered.join(F.broadcast(offsets), "__part")
-        .withColumn("pos", F.col("__off") + F.row_number().over(local) - 1)
-        .drop("__part", "__off")
-    )
+    return dense_positions(cat, hot_order(), "pos")
 
 
 def requested_tags(requests: DataFrame) -> DataFrame:
