@@ -70,3 +70,16 @@ def tag_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     return asked.join(matched, "req_tag", "left").select(
         "req_tag", "requests", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")
     )
+
+
+# Reference SQL (DuckDB dialect) for tests: what the jobs above compute.
+HOT_ARTICLES_SQL = """
+SELECT row_number() OVER (ORDER BY pv DESC NULLS LAST, publish_time DESC NULLS LAST, news_id) - 1 AS pos,
+       news_id, pv, publish_time
+FROM news_articles WHERE news_id IS NOT NULL
+"""
+
+MATCH_TAG_SQL = """
+SELECT news_id, tag FROM news_articles
+WHERE news_id IS NOT NULL AND tag LIKE '%足球%'
+"""

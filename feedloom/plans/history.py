@@ -69,3 +69,28 @@ def orphan_actions(spark: SparkSession, folder: str) -> DataFrame:
             F.count_distinct("user_id").alias("users"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) for tests: what the jobs above compute.
+VALID_ACTIONS_SQL = """
+SELECT user_id, news_id, rating FROM action_log
+WHERE user_id BETWEEN -2147483648 AND 2147483647
+  AND news_id BETWEEN -2147483648 AND 2147483647 AND rating IS NOT NULL
+"""
+
+SEEN_ITEMS_SQL = f"SELECT DISTINCT user_id, news_id FROM ({VALID_ACTIONS_SQL})"
+
+READ_ITEMS_SQL = f"SELECT DISTINCT user_id, news_id FROM ({VALID_ACTIONS_SQL}) WHERE rating > 0"
+
+EXCLUDE_READ_SQL = f"""
+SELECT news_id, title, tag, publish_time, source, content, pv FROM news_articles
+WHERE news_id IS NOT NULL
+  AND news_id NOT IN (SELECT news_id FROM ({VALID_ACTIONS_SQL}) WHERE user_id = 7 AND rating > 0)
+"""
+
+ORPHAN_ACTIONS_SQL = f"""
+SELECT news_id, count(*) AS actions, count(DISTINCT user_id) AS users
+FROM ({VALID_ACTIONS_SQL}) a
+WHERE NOT EXISTS (SELECT 1 FROM news_articles n WHERE n.news_id = a.news_id)
+GROUP BY news_id
+"""

@@ -237,3 +237,40 @@ def action_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(d.select(F.lit("db_actions").alias("source"), "read", "accepted", (F.col("read") - F.col("accepted")).alias("rejected")))
         .unionByName(p.select(F.lit("action_posts").alias("source"), "read", F.col("accepted").cast("bigint").alias("accepted"), F.col("rejected").cast("bigint").alias("rejected")))
     )
+
+
+# Reference SQL (DuckDB dialect) for tests: what the jobs above compute.
+_INT_TEXT = r"'^[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r]*$'"
+
+PARSE_ITEM_KEY_SQL = f"""
+SELECT news_ref,
+       CASE WHEN regexp_matches(left(news_ref, length(news_ref) - 1), '^[ \\t\\n\\x0B\\f\\r]*[+-]?[0-9]+[ \\t\\n\\x0B\\f\\r]*$')
+            THEN TRY_CAST(trim(left(news_ref, length(news_ref) - 1), E' \\t\\n\\x0B\\f\\r') AS BIGINT) END AS news_id
+FROM db_actions
+"""
+
+NORMALIZE_ACTIONS_SQL = """
+WITH p AS (
+  SELECT CASE WHEN regexp_matches(user_ref, '^[ \\t\\n\\x0B\\f\\r]*[+-]?[0-9]+[ \\t\\n\\x0B\\f\\r]*$')
+              THEN TRY_CAST(trim(user_ref, E' \\t\\n\\x0B\\f\\r') AS BIGINT) END AS user_id,
+         CASE WHEN regexp_matches(left(news_ref, length(news_ref) - 1), '^[ \\t\\n\\x0B\\f\\r]*[+-]?[0-9]+[ \\t\\n\\x0B\\f\\r]*$')
+              THEN TRY_CAST(trim(left(news_ref, length(news_ref) - 1), E' \\t\\n\\x0B\\f\\r') AS BIGINT) END AS news_id,
+         rating
+  FROM db_actions)
+SELECT user_id, news_id, rating FROM p WHERE user_id IS NOT NULL AND news_id IS NOT NULL
+"""
+
+FILTER_INT32_IDS_SQL = f"""
+SELECT * FROM ({NORMALIZE_ACTIONS_SQL})
+WHERE user_id BETWEEN -2147483648 AND 2147483647 AND news_id BETWEEN -2147483648 AND 2147483647
+"""
+
+FORMAT_TAGS_SQL = """
+SELECT path, CASE WHEN tags IS NULL THEN NULL
+                  ELSE array_to_string(list_filter(tags, lambda x: x IS NOT NULL), ',') END AS tag
+FROM file_meta
+"""
+
+TITLE_FROM_PATH_SQL = """
+SELECT path, split_part(regexp_extract(path, '[^/]*$'), '.', 1) AS title FROM news_files
+"""
