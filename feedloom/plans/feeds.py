@@ -38,21 +38,25 @@ def tag_lists_for(
     read = read_pairs(actions).join(rt.select("user_id").distinct(), "user_id", "left_semi")
     rows_per_id = cat.groupBy("news_id").agg(F.count(F.lit(1)).alias("n"))
     hidden = read.join(rows_per_id, "news_id").groupBy("user_id").agg(F.sum("n").alias("h"))
-    needs = rt.join(hidden, "user_id", "left").select(
-        "request_id",
-        "user_id",
-        "list_no",
-        F.col("tag").alias("req_tag"),
-        (F.lit(k) + F.coalesce(F.col("h"), F.lit(0))).alias("depth"),
+    # A list depends only on (user, tag): compute each once, then hand it to
+    # every request that asked for it.
+    needs = (
+        rt.select("user_id", F.col("tag").alias("req_tag"))
+        .distinct()
+        .join(hidden, "user_id", "left")
+        .select("user_id", "req_tag", (F.lit(k) + F.coalesce(F.col("h"), F.lit(0))).alias("depth"))
     )
     depth = needs.agg(F.max("depth")).first()[0]
     if depth is None:  # no valid request at all
         depth = k
     ranked = rank_within(match_tags(rt, cat, exact), "req_tag", hot_order(), int(depth))
     lists = first_k_excluding(
-        needs, ranked.select("req_tag", "rank", "news_id"), read, k, ["req_tag"], ["list_no"]
+        needs, ranked.select("req_tag", "rank", "news_id"), read, k, ["req_tag"], ["user_id", "req_tag"]
     )
-    return lists.select("request_id", "list_no", "pos", "news_id")
+    return rt.join(
+        lists.select("user_id", "req_tag", "pos", "news_id"),
+        (rt["user_id"] == lists["user_id"]) & (rt["tag"] == lists["req_tag"]),
+    ).select("request_id", "list_no", "pos", "news_id")
 
 
 def top_tag_lists_for(requests: DataFrame, articles: DataFrame, k: int = 500) -> DataFrame:
