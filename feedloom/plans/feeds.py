@@ -16,6 +16,7 @@ from feedloom.operators.catalog import hot_order, catalogue, join_tags as match_
 from feedloom.operators.interleave import dedupe_feed, interleave_fold as fold_lists
 from feedloom.operators.topk import first_k_excluding
 from feedloom.plans.catalog import requested_tags, top_per_tag_lists
+from feedloom.session import shared_dir
 from feedloom.sources.tables import read_table
 
 # list_no of the collaborative list: after every tag list.
@@ -33,7 +34,9 @@ def tag_lists_for(
     ranking depth is that bound's maximum, and each request joins only the
     rank blocks below its own bound.
     """
-    rt = requested_tags(requests)
+    # Parsed once: several branches below read the request tags.
+    shared_dir(requests.sparkSession)
+    rt = requested_tags(requests).checkpoint(eager=True)
     cat = catalogue(articles).select("news_id", "tag", "pv", "publish_time")
     read = read_pairs(actions).join(rt.select("user_id").distinct(), "user_id", "left_semi")
     rows_per_id = cat.groupBy("news_id").agg(F.count(F.lit(1)).alias("n"))
