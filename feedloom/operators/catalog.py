@@ -1,7 +1,6 @@
 """The article catalogue: hot order, tag matching and per-tag rankings.
 
-Tag matching follows the original service, which filtered with
-``tag LIKE '%<t>%'``: a requested tag matches when it occurs in the article's
+Tag matching is ``tag LIKE '%<t>%'``: a requested tag matches when it occurs in the article's
 comma-joined tag string, ``%`` and ``_`` in it acting as wildcards. Matching
 is done with an equi-join on substrings rather than a nested loop over
 tags x articles, so it stays a hash/sort-merge join at any catalogue size:

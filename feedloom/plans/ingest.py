@@ -194,7 +194,7 @@ def decode_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def admit_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the original receiver stores each posted payload."""
+    """Whether the rating receiver stores each posted payload."""
     return admission(read_table(spark, folder, "action_posts"))
 
 

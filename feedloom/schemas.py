@@ -1,6 +1,6 @@
 """Fixed schemas at the boundaries, with the posted field names.
 
-Records are posted with the field names of the original service (``userId``,
+Records are posted with the field names of the posting API (``userId``,
 ``newsId``, ``publishTime``, ``from`` ...). Inside the library the columns are
 snake case; ``from`` is a keyword, so it becomes ``source``.
 """
