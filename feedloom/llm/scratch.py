@@ -1,0 +1,34 @@
+"""Tables written between the steps of a job.
+
+A written table cuts the lineage: when executors are lost, later steps read
+the files again instead of computing everything anew.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Observation
+
+from feedloom.session import run_dir
+
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(df: DataFrame, name: str, watch: list[Column] | None = None) -> DataFrame | tuple[DataFrame, dict]:
+    """Write ``df`` as Parquet below the session's shared checkpoint folder
+    and return it read back. With ``watch``, aggregates taken during the
+    write are returned beside it.
+
+    Shuffle files of the write are freed as soon as it ends, since nothing
+    but the written table is read afterwards.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    seen = Observation() if watch else None
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        (df.observe(seen, *watch) if watch else df).write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    return (table, seen.get) if watch else table
