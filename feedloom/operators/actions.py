@@ -23,7 +23,7 @@ def int32_ids(df: DataFrame, *id_cols: str) -> DataFrame:
 
 
 def valid_actions(log: DataFrame) -> DataFrame:
-    """Ratings usable by every recommender: user, article and rating present
+    """Ratings usable by every list: user, article and rating present
     and both ids within 32-bit range. Repeated rows are kept."""
     return int32_ids(
         log.select("user_id", "news_id", "rating").where(F.col("rating").isNotNull()),

@@ -27,7 +27,7 @@ def hot_order() -> list[Column]:
 
 
 def catalogue(articles: DataFrame) -> DataFrame:
-    """Catalogue rows that can be recommended: a non-NULL ``news_id``.
+    """Catalogue rows that can be shown: a non-NULL ``news_id``.
     Repeated rows stay separate candidates."""
     return articles.where(F.col("news_id").isNotNull())
 

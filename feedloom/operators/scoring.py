@@ -3,7 +3,7 @@
 A factor table has ``id BIGINT`` and ``features ARRAY<numeric>`` (the shape
 of an MLlib ALS model's ``userFactors`` / ``itemFactors``). Keeping scoring
 separate from training lets any model -- trained or fixed -- feed the
-recommenders.
+list builders.
 """
 
 from __future__ import annotations

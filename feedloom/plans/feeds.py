@@ -1,4 +1,4 @@
-"""Per-request recommendation lists and blended feeds.
+"""Per-request article lists and blended feeds.
 
 Every list has rows ``(request_id, list_no, pos, news_id)`` with 0-based
 positions, so the blender needs no knowledge of where a list came from:
@@ -113,9 +113,9 @@ def candidate_counts_for(requests: DataFrame, tag_lists: DataFrame, cf_list: Dat
     )
 
 
-def encode_feeds_for(requests: DataFrame, feed: DataFrame) -> DataFrame:
-    """The JSON response body ``{"recommend":[...]}`` per valid request,
-    empty feeds included."""
+def encode_feeds_for(requests: DataFrame, feed: DataFrame, key: str) -> DataFrame:
+    """The JSON response body ``{"<key>":[...]}`` per valid request, empty
+    feeds included."""
     from feedloom.plans.requests import valid_requests
 
     reqs = valid_requests(requests).select("request_id")
@@ -130,7 +130,7 @@ def encode_feeds_for(requests: DataFrame, feed: DataFrame) -> DataFrame:
         ),
         ",",
     )
-    return joined.select("request_id", F.concat(F.lit('{"recommend":['), ids_text, F.lit("]}")).alias("body"))
+    return joined.select("request_id", F.concat(F.lit(f'{{"{key}":['), ids_text, F.lit("]}")).alias("body"))
 
 
 # ---- jobs of (spark, folder) -------------------------------------------------

@@ -10,9 +10,9 @@ ids never collide across folders.
 
 from __future__ import annotations
 
-from functools import reduce
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.charset import transcode
@@ -22,13 +22,15 @@ from feedloom.functions.text import flatten_lines as flatten, format_tags as joi
 from feedloom.operators.actions import int32_ids, normalize_raw_actions, valid_actions
 from feedloom.operators.ordering import dense_positions
 from feedloom.schemas import INT32_MAX, INT32_MIN
-from feedloom.session import run_dir
+from feedloom.session import run_dir, saved
 from feedloom.sources.corpus import publisher
 from feedloom.sources.jsonlines import append_actions as append_action_lines
 from feedloom.sources.jsonlines import append_articles as append_article_lines
 from feedloom.sources.jsonlines import read_actions, read_articles
 from feedloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def decoded_files(files: DataFrame) -> DataFrame:
     """(path, encoding, text, content) where content is the flattened text."""
@@ -64,34 +66,36 @@ def assemble(kept: DataFrame, meta: DataFrame) -> DataFrame:
     )
 
 
-def assemble_by_folder(kept: DataFrame, meta: DataFrame) -> DataFrame:
-    """The bag union of per-publisher batches (one per folder)."""
-    folders = [r[0] for r in kept.select(publisher("path")).distinct().collect()]
-    batches = [assemble(kept.where(publisher("path") == f), meta) for f in sorted(folders)]
-    if not batches:
-        return assemble(kept, meta)
-    return reduce(DataFrame.unionByName, batches)
-
-
 def load_corpus(files: DataFrame, meta: DataFrame, catalogue_dir: str, start_id: int = 0) -> DataFrame:
     """Decode, flatten, skip, attach metadata, number from ``start_id`` and
     append to the catalogue folder as JSON lines. Returns the per-publisher
-    counts of articles loaded."""
-    kept = kept_files(files)
-    records = assemble(kept, meta)
-    numbered = dense_positions(records, [F.col("path"), F.col("tag"), F.col("pv"), F.col("publish_time")], "news_id", start_id)
+    counts of articles loaded, taken from the numbered table that was
+    appended, and logs them."""
+    records = assemble(kept_files(files), meta)
+    numbered = saved(
+        dense_positions(records, [F.col("path"), F.col("tag"), F.col("pv"), F.col("publish_time")], "news_id", start_id), "numbered-articles"
+    )
     append_article_lines(
         numbered.select("news_id", "title", "tag", "publish_time", "source", "content", "pv"), catalogue_dir
     )
-    return numbered.groupBy("source").agg(F.count(F.lit(1)).alias("loaded"))
+    loaded = saved(numbered.groupBy("source").agg(F.count(F.lit(1)).alias("loaded")), "loaded-articles")
+    for row in loaded.toLocalIterator():
+        log.info("%s: %d articles loaded", row["source"], row["loaded"])
+    return loaded
 
 
-def load_raw_actions(raw: DataFrame, log_dir: str) -> DataFrame:
+def load_raw_actions(raw: DataFrame, log_dir: str) -> int:
     """Parse a raw ratings table by column position, drop unusable rows and
-    append the rest to the rating log. Returns the rows appended."""
-    rows = int32_ids(normalize_raw_actions(raw), "user_id", "news_id")
-    append_action_lines(rows, log_dir)
-    return rows
+    append the rest to the rating log. Returns the number appended."""
+    return append_counted(int32_ids(normalize_raw_actions(raw), "user_id", "news_id"), log_dir)
+
+
+def append_counted(rows: DataFrame, log_dir: str) -> int:
+    """Append ratings to the rating log; returns and logs their number."""
+    seen = Observation()
+    append_action_lines(rows.observe(seen, F.count(F.lit(1)).alias("n")), log_dir)
+    log.info("%d ratings appended", seen.get["n"])
+    return seen.get["n"]
 
 
 # ---- jobs of (spark, folder) -------------------------------------------------
@@ -140,7 +144,7 @@ def assemble_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Per-publisher batches combined into one catalogue."""
-    return assemble_by_folder(kept_files(_files(spark, folder)), read_table(spark, folder, "file_meta"))
+    return assemble_articles(spark, folder)
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +164,7 @@ def load_articles(spark: SparkSession, folder: str, start_id: int = 0) -> DataFr
     """Corpus folders plus metadata -> numbered records appended to a new
     catalogue folder; returns the catalogue read back."""
     out = run_dir(spark, "catalogue")
-    load_corpus(_files(spark, folder), read_table(spark, folder, "file_meta"), out, start_id).collect()
+    load_corpus(_files(spark, folder), read_table(spark, folder, "file_meta"), out, start_id)
     return read_articles(spark, out)
 
 
@@ -204,7 +208,7 @@ def append_actions(spark: SparkSession, folder: str) -> DataFrame:
     recs = stored_records(read_table(spark, folder, "action_posts")).select(
         F.col("userId").alias("user_id"), F.col("newsId").alias("news_id"), "rating"
     )
-    append_action_lines(recs, out)
+    append_counted(recs, out)
     return read_actions(spark, out, keep_corrupt=False)
 
 

@@ -13,16 +13,15 @@ loses nor repeats a record:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.records import admitted_records
 from feedloom.schemas import ARTICLE_RENAMES
 
-# Copies of one post carry identical values, so they fall within this
-# event-time window of each other; it bounds the de-duplication state.
-DEDUP_DELAY = "1 day"
+
+TAKEN = "post_id bigint, day date, batch_id bigint"
 
 
 def stream_articles(posted: DataFrame, catalogue_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -40,31 +39,53 @@ def stream_articles(posted: DataFrame, catalogue_dir: str, checkpoint: str, trig
     )
 
 
-def unique_posts(posts: DataFrame) -> DataFrame:
-    """Each post once: copies share post_id and received_at."""
-    return posts.withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["post_id"])
+def utc_day(received_at: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(received_at.cast("timestamp")) / 86_400_000_000).cast("int"))
+
+
+def new_posts(batch: DataFrame, batch_id: int, taken_dir: str) -> DataFrame:
+    """Each post of a micro-batch once, without those that another batch took.
+    A replayed batch takes the same posts again."""
+    spark = batch.sparkSession
+    posts = batch.dropDuplicates(["post_id"]).withColumn("day", utc_day(F.col("received_at")))
+    days = [r["day"] for r in posts.select("day").distinct().collect()]
+    spark.createDataFrame([], TAKEN).write.mode("append").partitionBy("day", "batch_id").parquet(taken_dir)
+    taken = spark.read.schema(TAKEN).parquet(taken_dir).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+    return posts.join(taken.select("post_id"), "post_id", "left_anti").persist()
+
+
+def record_posts(posts: DataFrame, batch_id: int, taken_dir: str) -> None:
+    """Record posts as taken by a batch, once all its output is written:
+    writing here makes Spark read cached rows of the same folder anew."""
+    posts.select("post_id", "day", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("day", "batch_id").parquet(taken_dir)
 
 
 def stream_actions(
     posts: DataFrame, log_dir: str, quarantine_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Decode posted rating payloads; append admitted records to the rating
-    log (JSON lines userId, newsId, rating) and quarantine the rest."""
-    records = admitted_records(unique_posts(posts).select("post_id", "received_at", "body"))
+    log (JSON lines userId, newsId, rating) and quarantine the rest. Posts
+    taken are recorded in ``<checkpoint>-taken``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        ok = batch.where("admitted").select(
+        taken = new_posts(batch, batch_id, f"{checkpoint}-taken")
+        records = admitted_records(taken.select("post_id", "received_at", "body")).persist()
+        ok = records.where("admitted").select(
             "post_id", "elem",
             F.col("user_id").alias("userId"), F.col("news_id").alias("newsId"), "rating",
         )
         ok.write.mode("overwrite").json(f"{log_dir}/batch_id={batch_id}")
-        bad = batch.where(~F.col("admitted")).select("post_id", "elem", "reason", "body")
+        bad = records.where(~F.col("admitted")).select("post_id", "elem", "reason", "body")
         bad.write.mode("overwrite").json(f"{quarantine_dir}/batch_id={batch_id}")
-        batch.unpersist()
+        record_posts(taken, batch_id, f"{checkpoint}-taken")
+        records.unpersist()
+        taken.unpersist()
 
     return (
-        records.writeStream.foreachBatch(write)
+        posts.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -79,20 +100,22 @@ def stream_ingest_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigge
     (overwrite, so a replay replaces them); :func:`read_ingest_counts` sums
     the partials. Copies of a post are dropped before counting.
     """
-    posts_once = unique_posts(posts).select("post_id", "received_at", "body")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        recs = admitted_records(batch)
-        per_post = recs.groupBy("post_id", "received_at").agg(F.sum(F.col("admitted").cast("int")).alias("n"))
-        partial = per_post.groupBy(F.to_date("received_at").alias("day")).agg(
+        taken = new_posts(batch, batch_id, f"{checkpoint}-taken")
+        recs = admitted_records(taken.select("post_id", "body")).groupBy("post_id").agg(F.sum(F.col("admitted").cast("int")).alias("n"))
+        admitted = F.coalesce("n", F.lit(0))
+        partial = taken.select("post_id", "day").join(recs, "post_id", "left").groupBy("day").agg(
             F.count(F.lit(1)).alias("posts"),
-            F.sum("n").alias("admitted"),
-            F.sum((F.col("n") == 0).cast("int")).alias("rejected"),
+            F.sum(admitted).alias("admitted"),
+            F.sum((admitted == 0).cast("int")).alias("rejected"),
         )
         partial.write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
+        record_posts(taken, batch_id, f"{checkpoint}-taken")
+        taken.unpersist()
 
     return (
-        posts_once.writeStream.foreachBatch(write)
+        posts.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
