@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,36 +25,42 @@ from feedloom.session import saved
 from feedloom.sources.tables import read_table
 
 LENGTH = 13
+# Windows that a task judges at a time before they meet in shards.
+PORTION = 2_000_000
 # Rows without a doc_id come after all others.
 _LAST = 2**63 - 1
 
 
 def _windows(length: int, shards: int):
-    """Per batch and shard: the distinct windows with their smallest holder;
-    holders known to come later are marked ``settled``."""
+    """Per portion of a batch and shard: the distinct windows with their
+    smallest holder; holders known to come later are ``settled``."""
+
+    def judged(hashes: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort((owners, hashes))
+        hashes, owners = hashes[order], owners[order]
+        new = np.append(True, hashes[1:] != hashes[:-1])
+        first = np.flatnonzero(new)
+        another = np.append(True, new[1:] | (owners[1:] != owners[:-1]))
+        later = another & (owners != np.repeat(owners[first], np.diff(np.append(first, len(hashes)))))
+        yield from _packed(hashes[first], owners[first], (hashes[first] % np.uint64(shards)).astype(np.int32), False)
+        yield from _packed(hashes[later], owners[later], (owners[later] % shards).astype(np.int32), True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, owners, held = [], [], 0
         for batch in batches:
             ids = batch.column("place").to_numpy()
-            hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for block in blocks(batch.column("text")):
                 grams = gram_hashes(block.hashes(), length)
                 count = np.maximum(np.diff(block.bounds) - length + 1, 0)
-                owner = np.repeat(ids[block.first : block.first + len(count)], count)
-                within = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+                within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 hashes.append(grams[np.repeat(block.bounds[:-1], count) + within])
-                owners.append(owner)
-            hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-            order = np.lexsort((owners, hashes))
-            hashes, owners = hashes[order], owners[order]
-            new = np.ones(len(hashes), bool)
-            new[1:] = hashes[1:] != hashes[:-1]
-            first = np.flatnonzero(new)
-            again = np.ones(len(hashes), bool)
-            again[1:] = new[1:] | (owners[1:] != owners[:-1])
-            later = again & (owners != np.repeat(owners[first], np.diff(np.append(first, len(hashes))))) if len(first) else again
-            yield from _packed(hashes[first], owners[first], (hashes[first] % np.uint64(shards)).astype(np.int32), False)
-            yield from _packed(hashes[later], owners[later], (owners[later] % shards).astype(np.int32), True)
+                owners.append(np.repeat(ids[block.first : block.first + len(count)], count))
+                held += len(within)
+                if held >= PORTION:
+                    yield from judged(np.concatenate(hashes), np.concatenate(owners))
+                    hashes, owners, held = [], [], 0
+        if held:
+            yield from judged(np.concatenate(hashes), np.concatenate(owners))
 
     return run
 
@@ -69,41 +76,55 @@ def _packed(hashes: np.ndarray, owners: np.ndarray, shard: np.ndarray, settled:
         )
 
 
-def _by_document(hashes: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(owners, kind="stable")
-    hashes, owners = hashes[order], owners[order]
-    edges = np.append(np.flatnonzero(np.diff(owners, prepend=-(2**63))), len(owners)) if len(owners) else np.zeros(1, int)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(owners[edges[:-1]], pa.int64()), pa.array([hashes[a:z].tobytes() for a, z in zip(edges[:-1], edges[1:])], pa.binary())],
-        names=["place", "windows"],
-    )
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(windows, places) of one shard after the other, from sorted rows."""
+    shard, parts = None, []
+    for batch in batches:
+        for now, _, windows, places in zip(*(batch.column(k) for k in range(4))):
+            if now.as_py() != shard and parts:
+                yield tuple(np.concatenate(x) for x in zip(*parts))
+                parts = []
+            shard = now.as_py()
+            parts.append((np.frombuffer(windows.as_buffer(), np.uint64), np.frombuffer(places.as_buffer(), np.int64)))
+    if parts:
+        yield tuple(np.concatenate(x) for x in zip(*parts))
 
 
-def _held_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of a shard that a smaller place holds, per document."""
-    shard, parts = None, []
+def _held_before(shards: int):
+    """Windows that a smaller place holds, packed by the later place; those
+    settled before pass through."""
 
-    def judged() -> pa.RecordBatch:
-        hashes = np.concatenate([x for x, _ in parts]) if parts else np.zeros(0, np.uint64)
-        owners = np.concatenate([x for _, x in parts]) if parts else np.zeros(0, np.int64)
-        order = np.argsort(hashes)
-        hashes, owners = hashes[order], owners[order]
-        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, int)
-        least = np.minimum.reduceat(owners, first) if len(first) else owners
-        later = owners != np.repeat(least, np.diff(np.append(first, len(hashes))))
-        return _by_document(hashes[later], owners[later])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settled = []
 
-    for batch in batches:
-        for now, settled, windows, places in zip(*(batch.column(k) for k in range(4))):
-            pair = np.frombuffer(windows.as_buffer(), np.uint64), np.frombuffer(places.as_buffer(), np.int64)
-            if settled.as_py():
-                yield _by_document(*pair)
-                continue
-            if now.as_py() != shard:
-                yield judged()
-                shard, parts = now.as_py(), []
-            parts.append(pair)
-    yield judged()
+        def open_rows() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                settled.append(batch.filter(batch.column("settled")))
+                yield batch.filter(pc.invert(batch.column("settled")))
+
+        for hashes, owners in _shards(open_rows()):
+            yield from settled
+            settled.clear()
+            order = np.argsort(hashes)
+            hashes, owners = hashes[order], owners[order]
+            first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            later = owners != np.repeat(np.minimum.reduceat(owners, first), np.diff(np.append(first, len(hashes))))
+            yield from _packed(hashes[later], owners[later], (owners[later] % shards).astype(np.int32), True)
+        yield from settled
+
+    return run
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each place that shares windows with a smaller one."""
+    for hashes, owners in _shards(batches):
+        order = np.argsort(owners, kind="stable")
+        hashes, owners = hashes[order], owners[order]
+        edges = np.append(np.flatnonzero(np.append(True, owners[1:] != owners[:-1])), len(owners))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(owners[edges[:-1]], pa.int64()), pa.array([hashes[a:z].tobytes() for a, z in zip(edges[:-1], edges[1:])], pa.binary())],
+            names=["place", "windows"],
+        )
 
 
 def _cut(length: int):
@@ -118,7 +139,7 @@ def _cut(length: int):
                     held, gone, words = known[block.first + i], np.zeros(z - a, bool), block.words(i)
                     if held.is_valid and z - a >= length:
                         grams = gram_hashes(block.hashes(), length) if grams is None else grams
-                        mine = np.frombuffer(b"".join(held.as_py()), np.uint64)
+                        mine = np.frombuffer(held.as_buffer(), np.uint64)
                         hit = np.isin(grams[a : z - length + 1], mine)
                         depth = np.zeros(z - a + 1, np.int64)
                         depth[: len(hit)] += hit
@@ -156,14 +177,11 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     documents = documents.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("place")
     )
-    held = (
-        documents.select("place", "text")
-        .mapInArrow(_windows(length, shards), "shard int, settled boolean, windows binary, places binary")
-        .repartition(shards, "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(_held_before, "place bigint, windows binary")
-    )
-    held = saved(held, "repeated-windows").groupBy("place").agg(F.collect_list("windows").alias("windows"))
+    packed = "shard int, settled boolean, windows binary, places binary"
+    held = documents.select("place", "text")
+    for step in (_windows(length, shards), _held_before(shards)):
+        held = held.mapInArrow(step, packed).repartition(shards, "shard").sortWithinPartitions("shard")
+    held = saved(held.mapInArrow(_by_document, "place bigint, windows binary"), "repeated-windows")
     return documents.join(held, "place", "left").select("doc_id", "text", "windows").mapInArrow(
         _cut(length), "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept_text string"
     )
