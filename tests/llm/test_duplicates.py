@@ -67,7 +67,9 @@ def test_repeated_passages_equal_brute_force(documents):
 
 
 def apart(a, b):
-    """Word edit distance of two lines."""
+    """Word edit distance of two lines; what both start with does not count."""
+    same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[same:], b[same:]
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         before, row[0] = row[0], i
@@ -88,7 +90,7 @@ def test_repeated_lines_equal_brute_force(documents):
             if words == [""]:
                 kept.append(raw)
                 continue
-            near = [s for s in seen if s == words or (min(len(s), len(words)) >= 8 and abs(len(s) - len(words)) < 2 and len(words) <= 1000 and apart(s, words) < 2)]
+            near = [s for s in seen if s == words or (min(len(s), len(words)) >= 8 and abs(len(s) - len(words)) < 2 and apart(s, words) < 2)]
             seen.append(words)
             kept += [] if near else [raw]
         want[i] = "\n".join(kept)
