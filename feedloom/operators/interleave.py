@@ -14,9 +14,49 @@ ordered list lengths of its request, which are small (one per list).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Requests that one copy of a shared list serves; a list that more requests
+# ask for is copied, so that no task writes out all of its feeds.
+SHARERS = 1_000
+
+
+def place_in_feed(pos: Column, before: Column, after: Column) -> Column:
+    """Where place ``pos`` of a list ends up, from the total length of the
+    lists before it and the lengths, in order, of those after it."""
+    own = pos + F.least(pos + 1, before)
+    return F.aggregate(after, own.cast("bigint"), lambda place, n: place + F.least(place, n)).cast("int")
+
+
+def interleave_shared(wanted: DataFrame, lists: DataFrame) -> DataFrame:
+    """Feeds (request_id, pos, news_id) of requests that share their lists.
+
+    wanted: request_id, list_no, user_id, list; the lists of each request
+    lists:  user_id, list, pos, news_id; a written table, as it is read twice
+
+    Places are settled from the list lengths alone, so the join that hands
+    the lists to their requests is the last step and its rows are not
+    shuffled again.
+    """
+    key = ["user_id", "list"]
+    asked = wanted.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / SHARERS).cast("int").alias("parts"))
+    known = lists.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).join(asked, key)
+    request = Window.partitionBy("request_id").orderBy("list_no")
+    earlier = request.rowsBetween(Window.unboundedPreceding, -1)
+    later = request.rowsBetween(1, Window.unboundedFollowing)
+    wanted = wanted.join(known, key).select(
+        "request_id",
+        *key,
+        F.pmod(F.xxhash64("request_id"), F.col("parts")).cast("int").alias("part"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.collect_list("n").over(later).alias("after"),
+    )
+    copies = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    lists = lists.join(asked.where("parts > 1"), key, "left").select(*key, "pos", "news_id", F.explode(copies).alias("part"))
+    place = place_in_feed(F.col("pos"), F.col("before"), F.col("after"))
+    return wanted.join(lists, [*key, "part"]).select("request_id", place.alias("pos"), "news_id")
+
 
 def interleave_fold(lists: DataFrame) -> DataFrame:
     """(request_id, list_no, pos, news_id) -> (request_id, pos, news_id).
@@ -41,13 +81,8 @@ def interleave_fold(lists: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint"),
         lambda acc, x: acc + x["n"],
     )
-    own = F.col("pos") + F.least(F.col("pos") + 1, before)
-    final = F.aggregate(
-        F.filter("lens", lambda x: x["list_no"] > F.col("list_no")),
-        own.cast("bigint"),
-        lambda acc, x: acc + F.least(acc, x["n"]),
-    )
-    return sized.select("request_id", final.cast("int").alias("pos"), "news_id")
+    after = F.transform(F.filter("lens", lambda x: x["list_no"] > F.col("list_no")), lambda x: x["n"])
+    return sized.select("request_id", place_in_feed(F.col("pos"), before, after).alias("pos"), "news_id")
 
 
 def interleave_two(first: DataFrame, second: DataFrame) -> DataFrame:

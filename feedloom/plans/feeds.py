@@ -27,22 +27,29 @@ def tag_lists_for(
     requests: DataFrame, articles: DataFrame, actions: DataFrame, k: int = 500, exact: bool = False
 ) -> DataFrame:
     """Per valid request and tag: the first ``k`` matching catalogue rows in
-    hot order whose news_id the user has not read (rating > 0).
-
-    Each tag is ranked once for all requests. A request needs ranks below
-    k + h, h being the catalogue rows of articles its user has read, so the
-    ranking depth is that bound's maximum, and each request joins only the
-    rank blocks below its own bound.
-    """
+    hot order whose news_id the user has not read (rating > 0)."""
     # Parsed once: several branches below read the request tags.
     shared_dir(requests.sparkSession)
     rt = requested_tags(requests).checkpoint(eager=True)
+    lists = user_tag_lists(rt, articles, actions, k, exact)
+    return rt.join(lists, ["user_id", "tag"]).select("request_id", "list_no", "pos", "news_id")
+
+
+def user_tag_lists(
+    rt: DataFrame, articles: DataFrame, actions: DataFrame, k: int = 500, exact: bool = False
+) -> DataFrame:
+    """(user_id, tag, pos, news_id): the tag list of every distinct user and
+    tag of ``rt``, whichever requests ask for it.
+
+    Each tag is ranked once for all users. A user needs ranks below k + h, h
+    being the catalogue rows of articles they have read, so the ranking depth
+    is that bound's maximum, and each user joins only the rank blocks below
+    their own bound.
+    """
     cat = catalogue(articles).select("news_id", "tag", "pv", "publish_time")
     read = read_pairs(actions).join(rt.select("user_id").distinct(), "user_id", "left_semi")
     rows_per_id = cat.groupBy("news_id").agg(F.count(F.lit(1)).alias("n"))
     hidden = read.join(rows_per_id, "news_id").groupBy("user_id").agg(F.sum("n").alias("h"))
-    # A list depends only on (user, tag): compute each once, then hand it to
-    # every request that asked for it.
     needs = (
         rt.select("user_id", F.col("tag").alias("req_tag"))
         .distinct()
@@ -56,10 +63,7 @@ def tag_lists_for(
     lists = first_k_excluding(
         needs, ranked.select("req_tag", "rank", "news_id"), read, k, ["req_tag"], ["user_id", "req_tag"]
     )
-    return rt.join(
-        lists.select("user_id", "req_tag", "pos", "news_id"),
-        (rt["user_id"] == lists["user_id"]) & (rt["tag"] == lists["req_tag"]),
-    ).select("request_id", "list_no", "pos", "news_id")
+    return lists.select("user_id", F.col("req_tag").alias("tag"), "pos", "news_id")
 
 
 def top_tag_lists_for(requests: DataFrame, articles: DataFrame, k: int = 500) -> DataFrame:
