@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from feedloom.llm.words import Block, Substrings, byte_blocks, mix
+from feedloom.session import saved
 from feedloom.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -309,6 +310,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     exactly the document's text."""
     known = vocabulary()
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return decode(encode(documents, known), known).select(
+    # Written in between, so that no task runs both steps, each with the
+    # vocabulary in memory, at once.
+    return decode(saved(encode(documents, known), "pieces"), known).select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("text").eqNullSafe(F.col("decoded")).alias("lossless")
     )
