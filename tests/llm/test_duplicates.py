@@ -90,7 +90,8 @@ def test_repeated_lines_equal_brute_force(documents):
             if words == [""]:
                 kept.append(raw)
                 continue
-            near = [s for s in seen if s == words or (min(len(s), len(words)) >= 8 and abs(len(s) - len(words)) < 2 and apart(s, words) < 2)]
+            edits = lambda s: min(len(s), len(words)) // 5
+            near = [s for s in seen if s == words or (abs(len(s) - len(words)) <= edits(s) and apart(s, words) <= edits(s))]
             seen.append(words)
             kept += [] if near else [raw]
         want[i] = "\n".join(kept)
@@ -99,6 +100,23 @@ def test_repeated_lines_equal_brute_force(documents):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == want
 
 
+def test_lines_with_a_fifth_of_their_words_edited_go(spark):
+    draw = random.Random(5)
+    rows, want = [], []
+    for n in (5, 8, 10, 66, 130):
+        line = [f"{draw.choice('abcdefgh')}{draw.randrange(40)}" for _ in range(n)]
+        for edits in (n // 5, n // 5 + 1):
+            copy = list(line)
+            for k in range(edits):
+                copy[k * n // edits] = f"new{k}"
+            rows += [" ".join(line), " ".join(copy)] if edits == n // 5 else [" ".join(f"{w}x" for w in line), " ".join(w if w[:3] == "new" else f"{w}x" for w in copy)]
+            want += [0, int(edits == n // 5)]
+        rows += [" ".join(f"{w}y" for w in line), " ".join(f"{w}y" for w in line[n // 5 :])]
+        want += [0, int(len(line[n // 5 :]) // 5 >= n // 5)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string"))
+    assert [r["n_removed"] for r in found.orderBy("doc_id").collect()] == want
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert minhash.near_duplicates(none).count() == 0
