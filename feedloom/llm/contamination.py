@@ -1,8 +1,10 @@
 """Training documents that hold copies of benchmark items.
 
-Word n-grams of the items seed the search: a document that holds one of an
-item's rarer n-grams is aligned with the whole item (Smith-Waterman over
-words), so copies with changed, added or missing words are found as well.
+Word n-grams of the items seed the search: a document that holds any n-gram of
+an item is aligned with the whole item (Smith-Waterman over words), so copies
+with changed, added or missing words are found as well, however many documents
+hold the same ones. Only passages with too few of the item's words to reach
+the threshold are left out of the alignment.
 
 What every task gets beforehand is a bit table of fixed size that only lets
 documents without any item n-gram pass quickly; the joins decide.
@@ -73,23 +75,63 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = {}
-        for name in ("text", "item_text"):
-            words[name] = [h[a:z] for b in blocks(batch.column(name), _NO_WORD) for h in (b.hashes(lower=True),) for a, z in zip(b.bounds[:-1], b.bounds[1:])]
-        scores, starts, ends = [], [], []
-        for text, item in zip(words["text"], words["item_text"]):
-            best, end = align(item, text)
-            # The alignment read backwards from its end gives its start.
-            back = align(item[::-1], text[:end][::-1])[1]
-            scores.append(best / (MATCH * max(len(item), 1)))
-            starts.append(end - back)
-            ends.append(end)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("item_id"), pa.array(scores, pa.float64()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
-            names=["doc_id", "item_id", "score", "start_word", "end_word"],
-        )
+def passages(item: np.ndarray, text: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """(start, end) of the parts of a text that hold every alignment with a
+    score of ``threshold`` or more.
+
+    Such an alignment matches that share of the item's words at least, and
+    what it can lose to other words bounds its length.
+    """
+    least = int(np.ceil(threshold * len(item) - 1e-9))
+    length = len(item) + int(MATCH * len(item) * max(1 - threshold, 0) / min(MISMATCH, GAP)) + 1
+    length = min(length, len(text))
+    words, times = np.unique(item, return_counts=True)
+    word = np.minimum(np.searchsorted(words, text), len(words) - 1)
+    at = np.flatnonzero(words[word] == text)
+    at = at[np.argsort(word[at], kind="stable")]
+    word = word[at]
+    # A word counts as often as the item has it: not in stretches that also
+    # hold so many earlier ones.
+    earlier = np.arange(len(at)) - times[word]
+    before = np.where((earlier >= 0) & (word[np.maximum(earlier, 0)] == word), at[np.maximum(earlier, 0)], -1)
+    begin = np.maximum(np.maximum(before, at - length) + 1, 0)
+    held = np.cumsum(np.bincount(begin, minlength=len(text) + 1) - np.bincount(at + 1, minlength=len(text) + 1))
+    starts = np.flatnonzero(held[: len(text) - length + 1] >= least)
+    if not len(starts):
+        return []
+    apart = np.flatnonzero(np.diff(starts) > length)
+    return list(zip(starts[np.append(0, apart + 1)].tolist(), (starts[np.append(apart, len(starts) - 1)] + length).tolist()))
+
+
+def _aligned(threshold: float):
+    """The best alignment of each row's text and item, if it scores
+    ``threshold`` or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = {}
+            for name in ("text", "item_text"):
+                words[name] = [h[a:z] for b in blocks(batch.column(name), _NO_WORD) for h in (b.hashes(lower=True),) for a, z in zip(b.bounds[:-1], b.bounds[1:])]
+            rows, scores, starts, ends = [], [], [], []
+            for row, (text, item) in enumerate(zip(words["text"], words["item_text"])):
+                found = [(*align(item, text[a:z]), a) for a, z in passages(item, text, threshold)]
+                best, end, first = max(found, key=lambda f: f[0], default=(0, 0, 0))
+                score = best / (MATCH * max(len(item), 1))
+                if not found or score < threshold:
+                    continue
+                # The alignment read backwards from its end gives its start.
+                back = align(item[::-1], text[first : first + end][::-1])[1]
+                rows.append(row)
+                scores.append(score)
+                starts.append(first + end - back)
+                ends.append(first + end)
+            ids = [batch.column(name).take(pa.array(rows, pa.int64())) for name in ("doc_id", "item_id")]
+            yield pa.RecordBatch.from_arrays(
+                [*ids, pa.array(scores, pa.float64()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
+                names=["doc_id", "item_id", "score", "start_word", "end_word"],
+            )
+
+    return run
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -112,18 +154,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
     wanted[bits] = True
     hits = saved(documents.mapInArrow(_grams(wanted), "doc_id bigint, gram bigint"), "item-gram-hits")
 
-    # Of each item the rarer half of its n-grams seeds alignments: counted
-    # against the item's own median, since a much copied item has no n-gram
-    # that is rare in the whole corpus.
-    spread = item_grams.join(hits.groupBy("gram").agg(F.count(F.lit(1)).alias("documents")), "gram")
-    usual = spread.groupBy("item_id").agg(F.percentile_approx("documents", 0.5).alias("usual"))
-    seeds = spread.join(usual, "item_id").where("documents <= usual").select("item_id", "gram")
-    pairs = hits.join(seeds, "gram").select("doc_id", "item_id").distinct()
+    # Every n-gram counts, however common: edited copies that many documents
+    # share make their own n-grams the common ones.
+    pairs = hits.join(item_grams, "gram").select("doc_id", "item_id").distinct()
     return (
         documents.join(pairs.join(items, "item_id"), "doc_id")
         .select("doc_id", "text", "item_id", "item_text")
-        .mapInArrow(_aligned, "doc_id bigint, item_id bigint, score double, start_word bigint, end_word bigint")
-        .where(F.col("score") >= threshold)
+        .mapInArrow(_aligned(threshold), "doc_id bigint, item_id bigint, score double, start_word bigint, end_word bigint")
         .dropDuplicates(["doc_id", "item_id"])
     )
 

@@ -107,6 +107,19 @@ def test_edited_benchmark_copies_are_found(spark):
     assert contamination.find_contamination(documents, benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_however_many_share_them(spark):
+    draw = random.Random(3)
+    items = [[f"w{draw.randrange(10**6)}" for _ in range(20)] for _ in range(12)]
+    edited = [[f"new{k}" if k in changed else w for k, w in enumerate(item)] for item in items for changed in (draw.sample(range(20), 4),)]
+    rows = [(100 * i + k, " ".join(edited[i] if k else items[i])) for i in range(12) for k in range(20)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contamination.find_contamination(documents, benchmark).collect()}
+    best = [contamination.align(*(np.array([hash(w) for w in words]) for words in pair))[0] / 40 for pair in zip(items, edited)]
+    assert min(best) >= 0.5
+    assert found == {(doc, doc // 100) for doc, _ in rows}
+
+
 def test_chat_windows_hold_each_turn_once(spark):
     draw = random.Random(6)
     rows = [(1, 0, "system", "be brief")] + [(1, k, ("user", "assistant")[k % 2 == 0], prose(draw, draw.randint(1, 60))) for k in range(1, 40)]
