@@ -31,6 +31,8 @@ LOOKS_LIKE = {
 SPACERS = b".-_*"
 # Costs, in nats, of taking a disguising sign or spacer at face value.
 SIGN_COST, SPACER_COST = 2.0, 3.0
+# Cost, in nats, of taking a letter seen twice for one.
+DOUBLE_COST = 3.0
 CACHE_WORDS = 200_000
 
 # Character classes of the language model: 0 no letter, 1-26 a-z, 27 any
@@ -83,7 +85,7 @@ class Restorer:
     """Most likely words behind disguised ones."""
 
     def __init__(self, model: np.ndarray):
-        self.model = model.tolist()
+        self.table, self.model = model, model.tolist()
         self.known: dict[bytes, bytes] = {}
 
     def word(self, seen: bytes) -> bytes:
@@ -105,6 +107,8 @@ class Restorer:
             options = [(byte, SIGN_COST if letters else SPACER_COST if inner else 0.0), *((ord(c), 0.0) for c in letters)]
             # A letter seen three times or more in a row may stand for one.
             repeated = any(seen[i : i + 3] == bytes([byte] * 3) for i in range(max(0, place - 2), place + 1))
+            # So may one seen twice, if that makes a much likelier word.
+            doubled = not repeated and 97 <= byte <= 122 and place > 0 and seen[place - 1] == byte
             ahead: dict[tuple[int, int, int], tuple[float, bytes]] = {}
             for (a, b, last), (score, out) in paths.items():
                 steps = [((b, kind, char), score + self.model[a][b][kind] - cost, out + bytes([char])) for char, cost in options for kind in (int(_KIND[char]),)]
@@ -112,6 +116,8 @@ class Restorer:
                     steps.append(((a, b, last), score, out))
                 if repeated and _LETTER[last] and any(char == last for char, _ in options):
                     steps.append(((a, b, last), score, out))
+                if doubled:
+                    steps.append(((a, b, last), score - DOUBLE_COST, out))
                 for state, value, text in steps:
                     if state not in ahead or value > ahead[state][0]:
                         ahead[state] = value, text
@@ -123,7 +129,7 @@ class Restorer:
         Words that the channel cannot have changed have one path only and
         stay as they are."""
         for block in blocks(texts):
-            spans = disguised(block)
+            spans = disguised(block, self.table)
             data, parts, at = block.data.tobytes(), [], 0
             grown = np.zeros(len(spans) + 1, np.int64)
             for i, (a, z) in enumerate(spans):
@@ -135,27 +141,50 @@ class Restorer:
             yield pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(b"".join(parts))])
 
 
-def disguised(block: Block) -> np.ndarray:
+def _unlikely_doubles(block: Block, model: np.ndarray) -> np.ndarray:
+    """Whether each byte is a letter seen twice that the search would take for
+    one. Only the letters beside it decide, so other words with double
+    letters need no search."""
+    kind = np.concatenate([[0], _KIND[block.data], [0, 0]])
+    n = len(block.data)
+    first, last = np.zeros(n + 2, bool), np.zeros(n + 2, bool)
+    first[block.starts], last[block.ends - 1] = True, True
+    at = np.flatnonzero((kind[1 : n + 1] == kind[2 : n + 2]) & (kind[1 : n + 1] > 0) & (kind[1 : n + 1] < 27) & ~last[:n])
+    a, b, c = np.where(first[at], 0, kind[at]), kind[at + 1], np.where(last[at + 1], 0, kind[at + 3])
+    found = np.zeros(n, bool)
+    found[at] = model[a, b, b] + model[b, b, c] < model[a, b, c] - DOUBLE_COST
+    return found
+
+
+def disguised(block: Block, model: np.ndarray) -> np.ndarray:
     """(start, end) of words that hold a sign beside letters, spacers between
-    single letters or a letter three times in a row, and of runs of four or
-    more single letters."""
+    single letters or signs, a letter three times in a row or an unlikely
+    double letter, and of runs of three or more single letters or signs with
+    a letter among them."""
     data = np.append(block.data, np.zeros(6, np.uint8))
     letter, sign = _LETTER[data], _SIGN[data]
     n = len(block.data)
     before = np.append(False, letter[: n - 1]) if n else np.zeros(0, bool)
     marks = sign[:n] & (letter[1 : n + 1] | (before & ~sign[1 : n + 1] & ~_CLOSING[data[:n]]))
     marks |= letter[:n] & (data[:n] == data[1 : n + 1]) & (data[:n] == data[2 : n + 2])
-    spaced = ~before & letter[:n] & letter[2 : n + 2] & letter[4 : n + 4]
+    marks |= _unlikely_doubles(block, model)
+    seen = letter | sign
+    spaced = ~before & seen[:n] & seen[2 : n + 2] & seen[4 : n + 4] & (letter[:n] | letter[2 : n + 2] | letter[4 : n + 4])
     spaced &= _SPACER[data[1 : n + 1]] & _SPACER[data[3 : n + 3]]
     total = np.append(0, np.cumsum(marks | spaced))
     hit = total[block.ends] > total[block.starts]
-    single = (block.ends - block.starts == 1) & letter[block.starts] if len(hit) else hit
-    # Neighbouring single letters of one document form a run.
-    joined = np.append(False, single[1:] & single[:-1]) if len(hit) else hit
-    joined[block.bounds[:-1][block.bounds[:-1] < len(joined)]] = False
+    alone = block.ends - block.starts == 1
+    opens = np.zeros(len(hit) + 1, bool)
+    opens[block.bounds] = True
+    # A closing sign belongs to a run only if a letter or other sign follows.
+    single = alone & seen[block.starts] & ~_CLOSING[data[block.starts]]
+    single |= alone & _CLOSING[data[block.starts]] & np.append(single[1:], False) & ~opens[1:]
+    # Neighbouring single letters and signs of one document form a run.
+    joined = np.append(False, single[1:] & single[:-1])[: len(hit)] & ~opens[:-1]
     first = np.flatnonzero(~joined)
     length = np.diff(np.append(first, len(joined)))
-    run = length >= 4
+    letters = np.append(0, np.cumsum(single & letter[block.starts]))
+    run = (length >= 3) & (letters[first + length] > letters[first])
     lone = hit & ~np.repeat(run, length)
     spans = np.concatenate([
         np.stack([block.starts[lone], block.ends[lone]], 1), np.stack([block.starts[first[run]], block.ends[(first + length - 1)[run]]], 1)

@@ -48,6 +48,16 @@ def test_toxicity_of_disguised_words_on_held_out_texts(spark):
     assert scored.where("score between 0 and 1").count() == 602
 
 
+def test_disguised_words_are_restored(spark):
+    plain = "such a moron and an idiot said good letters will need 10 or 2.0.1 things from my odd book"
+    model = toxicity.character_model(spark.createDataFrame([(plain,)] * 200, "text string"))
+    # Disguises made up for the test.
+    seen = ["a m.0.r.0.n said", "a m 0 r 0 n", "an i d 1 0 t said", "an idiioot", "an o d d book", "my o.d.d book", plain, "", "2.0.1"]
+    want = ["a moron said", "a moron", "an idiot said", "an idiot", "an odd book", "my odd book", plain, "", "2.0.1"]
+    found = [t.decode() for part in toxicity.Restorer(model).texts(pa.array(seen)) for t in part.to_pylist()]
+    assert found == want
+
+
 def test_one_label_only(spark):
     documents, labels = labelled(spark, lambda draw, t: t)
     for fit, score, name in ((quality.fit_quality, quality.score_quality, "quality"), (toxicity.fit_toxicity, toxicity.score_toxicity, "toxic")):
