@@ -1,9 +1,11 @@
 """Verdicts on page addresses: rules first, then trust along links.
 
 Rules name a host and a path. Where none fits, the host's place in the link
-graph decides: trust flows from hosts that rules allow along their links
-(personalised PageRank), distrust flows from hosts that rules block against
-the direction of links, to those that link to them.
+graph decides: trust flows from hosts that rules allow along their links,
+distrust flows from hosts that rules block against the direction of links, to
+those that link to them. A host is trusted by the share of the links to it that
+come from trusted hosts, and distrusted by the share of its own links that go
+to distrusted ones; neither depends on how many other hosts there are.
 
 Everything is expressed with built-in column functions.
 """
@@ -69,8 +71,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """(host, trust, distrust): what each host starts with plus what reaches
-    it over ``links``, damped at every step."""
+    """(host, trust, distrust), each from 0 to 1: what a host starts with or,
+    if that is more, the damped average over its ``links``."""
     links, seen = saved(links, "host-links", [F.count(F.lit(1)).alias("n")])
     start = seeds.select("host", "trust", "distrust")
     if not seen["n"]:
@@ -78,8 +80,8 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
     start = saved(start, "host-seeds")
     scores = start
     for _ in range(ROUNDS):
-        trust = links.join(scores, F.col("a") == F.col("host")).groupBy(F.col("b").alias("to")).agg(F.sum(F.col("trust") * F.col("share")).alias("trust"))
-        distrust = links.join(scores, F.col("b") == F.col("host")).groupBy(F.col("a").alias("to")).agg(F.sum(F.col("distrust") * F.col("blame")).alias("distrust"))
+        trust = links.join(scores, F.col("a") == F.col("host")).groupBy(F.col("b").alias("to")).agg(F.sum(F.col("trust") * F.col("blame")).alias("trust"))
+        distrust = links.join(scores, F.col("b") == F.col("host")).groupBy(F.col("a").alias("to")).agg(F.sum(F.col("distrust") * F.col("share")).alias("distrust"))
         none = F.lit(0.0)
         flows = (
             start.select("host", "trust", "distrust", none.alias("before"))
@@ -87,7 +89,7 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
             .unionByName(distrust.select(F.col("to").alias("host"), none.alias("trust"), (DAMPING * F.col("distrust")).alias("distrust"), none.alias("before")))
             .unionByName(scores.select("host", none.alias("trust"), none.alias("distrust"), (F.col("trust") + F.col("distrust")).alias("before")))
         )
-        now = flows.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("trust", "distrust", "before")])
+        now = flows.groupBy("host").agg(*[F.max(c).alias(c) for c in ("trust", "distrust", "before")])
         change = F.max(F.abs(F.col("trust") + F.col("distrust") - F.col("before"))).alias("change")
         scores, seen = saved(now, "host-scores", [change])
         scores = scores.drop("before")

@@ -158,3 +158,17 @@ def test_distrust_flows_to_hosts_that_link_to_blocked_ones(spark):
         1: ("bad.test", "/x", "bad.test/", "block"), 2: ("farm.test", "/", None, "block"), 3: ("good.test", "/", "good.test/", "allow"),
         4: ("shop.test", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow"),
     }
+
+
+def test_verdicts_do_not_depend_on_how_many_hosts_link_alike(spark):
+    link = '<a href="https://{}/a">'.format
+    rules = [("block", "bad.test", "/"), ("allow", "good.test", "/")]
+    for n in (1, 40):
+        rows = [("https://bad.test/", ""), ("https://good.test/", "".join(link(f"shop{k}.test") for k in range(n)))]
+        rows += [(f"https://farm{k}.test/", link("bad.test")) for k in range(n)]
+        # One bad link among many is no reason to block.
+        rows += [(f"https://shop{k}.test/", link("bad.test") + link("good.test") * 3) for k in range(n)]
+        table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id bigint, url string, html string")
+        for r in hosts.judge_pages(table, rules).collect():
+            assert r["verdict"] == ("block" if r["host"].startswith(("bad", "farm")) else "allow")
+            assert 0 <= r["trust"] <= 1 and 0 <= r["distrust"] <= 1
