@@ -8,14 +8,22 @@ tags x articles, so it stays a hash/sort-merge join at any catalogue size:
 * a literal tag (no wildcard) is its own join key, and every article row
   emits its distinct substrings of the lengths requested;
 * a tag with wildcards joins on its longest literal piece (possibly ''),
-  then the LIKE test runs on those candidates only.
+  then the LIKE test runs on those candidates only;
+* every row has the key '', so the few tags with that key are copied to
+  counted parts of the catalogue, and no task gets all of it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Catalogue rows that one part holds for tags that may match any row.
+PART_ROWS = 100_000
+
+
 def hot_order() -> list[Column]:
     """Hot order: pv desc, publish_time desc (as text), NULLs last in both,
     then news_id ascending."""
@@ -72,7 +80,7 @@ def _substrings(text: Column, lengths: list[int]) -> Column:
     return F.array_distinct(F.flatten(F.array(*parts))) if parts else F.array().cast("array<string>")
 
 
-def join_tags(tags: DataFrame, articles: DataFrame, exact: bool = False) -> DataFrame:
+def join_tags(tags: DataFrame, articles: DataFrame, exact: bool = False, part_rows: int = PART_ROWS) -> DataFrame:
     """Pair each distinct requested tag with every catalogue row it matches.
 
     ``tags`` has a column ``tag``; ``articles`` is the catalogue. Returns
@@ -93,12 +101,16 @@ def join_tags(tags: DataFrame, articles: DataFrame, exact: bool = False) -> Data
     lengths = sorted(
         r[0] for r in req.select(F.length("key").alias("n")).distinct().collect() if r[0] is not None
     )
-    keyed = articles.where(F.col("tag").isNotNull()).withColumn(
-        "key", F.explode(_substrings(F.col("tag"), lengths))
-    )
-    pairs = keyed.join(req, "key")
+    tagged = articles.where(F.col("tag").isNotNull())
+    parts = max(1, math.ceil(tagged.count() / part_rows)) if 0 in lengths else 1
+    any_row = F.col("key") == ""
+    part = F.pmod(F.xxhash64(*articles.columns), F.lit(parts))
+    keyed = tagged.withColumn("key", F.explode(_substrings(F.col("tag"), lengths)))
+    keyed = keyed.withColumn("part", F.when(any_row, part).otherwise(0).cast("int"))
+    req = req.withColumn("part", F.explode(F.sequence(F.lit(0), F.when(any_row, parts - 1).otherwise(0))))
+    pairs = keyed.join(req, ["key", "part"])
     matched = pairs.where(~F.col("wild") | F.like(F.col("tag"), like_pattern(F.col("req_tag"))))
-    return matched.drop("key", "wild")
+    return matched.drop("key", "part", "wild")
 
 
 def rank_within(df: DataFrame, group: str, order: list[Column], depth: int, salts: int = 16) -> DataFrame:
@@ -126,3 +138,13 @@ def rank_within(df: DataFrame, group: str, order: list[Column], depth: int, salt
         df.withColumn("rank", F.row_number().over(w) - 1)
         .where(F.col("rank") < depth)
     )
+
+
+def rank_to_depths(df: DataFrame, group: str, order: list[Column], depths: DataFrame, salts: int = 16) -> DataFrame:
+    """As :func:`rank_within`, each group down to its own depth: ``depths``
+    has one row (``group``, depth) for each group wanted."""
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(salts))
+    first = Window.partitionBy(group, "__salt").orderBy(*order)
+    trimmed = df.join(depths, group).withColumn("__salt", salt).withColumn("__r", F.row_number().over(first)).where("__r <= depth")
+    w = Window.partitionBy(group).orderBy(*order)
+    return trimmed.drop("__salt", "__r").withColumn("rank", F.row_number().over(w) - 1).where("rank < depth").drop("depth")

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.actions import read_items as read_pairs
+from feedloom.operators.actions import seen_items as seen_pairs
 from feedloom.operators.actions import valid_actions
-from feedloom.operators.catalog import hot_order, catalogue, join_tags as match_tags, rank_within
+from feedloom.operators.catalog import catalogue, join_tags as match_tags
+from feedloom.operators.cf import pooled_list_lengths
 from feedloom.operators.interleave import dedupe_feed, interleave_fold as fold_lists
+from feedloom.operators.tag_index import TagIndex
 from feedloom.operators.topk import first_k_excluding
 from feedloom.plans.catalog import requested_tags, top_per_tag_lists
-from feedloom.session import shared_dir
+from feedloom.session import saved, shared_dir
 from feedloom.sources.tables import read_table
 
 # list_no of the collaborative list: after every tag list.
@@ -35,37 +38,50 @@ def tag_lists_for(
     return rt.join(lists, ["user_id", "tag"]).select("request_id", "list_no", "pos", "news_id")
 
 
+def read_matches(rt: DataFrame, articles: DataFrame, read: DataFrame, exact: bool = False) -> DataFrame:
+    """(user_id, req_tag, hidden): for every distinct user and tag of ``rt``,
+    how many matching catalogue rows the user has read.
+
+    Only articles that these users have read are matched, not the catalogue.
+    """
+    wanted = rt.select("user_id", F.col("tag").alias("req_tag")).distinct()
+    known = catalogue(articles).select("news_id", "tag").join(read.select("news_id").distinct(), "news_id", "left_semi")
+    rows = match_tags(rt, known, exact).groupBy("req_tag", "news_id").agg(F.count(F.lit(1)).alias("n"))
+    hidden = wanted.join(read, "user_id").join(rows, ["req_tag", "news_id"]).groupBy("user_id", "req_tag").agg(F.sum("n").alias("hidden"))
+    return wanted.join(hidden, ["user_id", "req_tag"], "left").fillna(0, ["hidden"])
+
+
 def user_tag_lists(
-    rt: DataFrame, articles: DataFrame, actions: DataFrame, k: int = 500, exact: bool = False
+    rt: DataFrame, articles: DataFrame, actions: DataFrame, k: int = 500, exact: bool = False, index: TagIndex | None = None
 ) -> DataFrame:
     """(user_id, tag, pos, news_id): the tag list of every distinct user and
     tag of ``rt``, whichever requests ask for it.
 
-    Each tag is ranked once for all users. A user needs ranks below k + h, h
-    being the catalogue rows of articles they have read, so the ranking depth
-    is that bound's maximum, and each user joins only the rank blocks below
-    their own bound.
+    Each tag is ranked once for all users. A user needs ranks of a tag below
+    k + h, h being the matching catalogue rows they have read. So a tag is
+    ranked only as deep as its own readers need, and each user joins only the
+    rank blocks below their own bound. With ``index``, rankings are taken
+    from there and kept there.
     """
-    cat = catalogue(articles).select("news_id", "tag", "pv", "publish_time")
     read = read_pairs(actions).join(rt.select("user_id").distinct(), "user_id", "left_semi")
-    rows_per_id = cat.groupBy("news_id").agg(F.count(F.lit(1)).alias("n"))
-    hidden = read.join(rows_per_id, "news_id").groupBy("user_id").agg(F.sum("n").alias("h"))
-    needs = (
-        rt.select("user_id", F.col("tag").alias("req_tag"))
-        .distinct()
-        .join(hidden, "user_id", "left")
-        .select("user_id", "req_tag", (F.lit(k) + F.coalesce(F.col("h"), F.lit(0))).alias("depth"))
-    )
-    depth = needs.agg(F.max("depth")).first()[0]
-    if depth is None:  # no valid request at all
-        depth = k
-    ranked = rank_within(match_tags(rt, cat, exact), "req_tag", hot_order(), int(depth))
-    lists = first_k_excluding(
-        needs, ranked.select("req_tag", "rank", "news_id"), read, k, ["req_tag"], ["user_id", "req_tag"]
-    )
+    needs = read_matches(rt, articles, read, exact)
+    needs = saved(needs.select("user_id", "req_tag", (F.lit(k) + F.col("hidden")).alias("depth")), "list-depths")
+    index = index or TagIndex(articles, k, exact)
+    ranked = index.ranks(needs.groupBy("req_tag").agg(F.max("depth").alias("depth")))
+    lists = first_k_excluding(needs, ranked, read, k, ["req_tag"], ["user_id", "req_tag"])
     return lists.select("user_id", F.col("req_tag").alias("tag"), "pos", "news_id")
 
 
+def tag_list_lengths(rt: DataFrame, articles: DataFrame, actions: DataFrame, k: int = 500, exact: bool = False) -> DataFrame:
+    """(user_id, tag, n): the lengths of :func:`user_tag_lists`, from counts
+    of matches alone; tags that match nothing have length 0."""
+    read = read_pairs(actions).join(rt.select("user_id").distinct(), "user_id", "left_semi")
+    matches = match_tags(rt, catalogue(articles).select("news_id", "tag"), exact).groupBy("req_tag").agg(F.count(F.lit(1)).alias("matches"))
+    left = F.coalesce("matches", F.lit(0)) - F.col("hidden")
+    lengths = read_matches(rt, articles, read, exact).join(matches, "req_tag", "left")
+    return lengths.select("user_id", F.col("req_tag").alias("tag"), F.least(left, F.lit(k)).alias("n"))
+
+
 def top_tag_lists_for(requests: DataFrame, articles: DataFrame, k: int = 500) -> DataFrame:
     """Per valid request and tag, the tag's top-``k`` list with no exclusion."""
     rt = requested_tags(requests)
@@ -100,21 +116,20 @@ def blend(tag_lists: DataFrame, cf_list: DataFrame | None) -> DataFrame:
     return fold_lists(lists)
 
 
-def candidate_counts_for(requests: DataFrame, tag_lists: DataFrame, cf_list: DataFrame) -> DataFrame:
-    """Per valid request: candidates of its CF list and of all its tag lists."""
-    from feedloom.plans.requests import valid_requests
-
-    reqs = valid_requests(requests).select("request_id")
-    counts = (
-        tag_lists.select("request_id", F.lit("tag").alias("strategy"))
-        .unionByName(cf_list.select("request_id", F.lit("cf").alias("strategy")))
-        .groupBy("request_id", "strategy")
-        .agg(F.count(F.lit(1)).alias("candidates"))
-    )
-    grid = reqs.withColumn("strategy", F.explode(F.array(F.lit("cf"), F.lit("tag"))))
-    return grid.join(counts, ["request_id", "strategy"], "left").select(
-        "request_id", "strategy", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates")
-    )
+def candidate_counts_for(
+    requests: DataFrame, articles: DataFrame, actions: DataFrame, pool: DataFrame, tag_k: int = 500, cf_k: int = 1000
+) -> DataFrame:
+    """Per valid request: how many candidates its pooled collaborative list
+    and all its tag lists hold. No list is built: lengths follow from counts."""
+    from feedloom.plans.requests import split_request_tags, valid_requests
+
+    reqs = saved(valid_requests(requests), "valid-requests")
+    rt = split_request_tags(reqs)
+    tags = rt.join(tag_list_lengths(rt, articles, actions, tag_k), ["user_id", "tag"]).groupBy("request_id").agg(F.sum("n").alias("tag"))
+    cf = pooled_list_lengths(reqs.select("user_id").distinct(), pool, seen_pairs(actions), cf_k).withColumnRenamed("n", "cf")
+    both = reqs.select("request_id", "user_id").join(cf, "user_id", "left").join(tags, "request_id", "left")
+    found = F.explode(F.create_map(F.lit("cf"), F.coalesce("cf", F.lit(0)), F.lit("tag"), F.coalesce("tag", F.lit(0))))
+    return both.select("request_id", found.alias("strategy", "candidates"))
 
 
 def encode_feeds_for(requests: DataFrame, feed: DataFrame, key: str) -> DataFrame:
