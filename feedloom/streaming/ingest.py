@@ -13,7 +13,7 @@ loses nor repeats a record:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,9 +21,6 @@ from feedloom.functions.records import admitted_records
 from feedloom.schemas import ARTICLE_RENAMES
 
 
-TAKEN = "post_id bigint, day date, batch_id bigint"
-
-
 def stream_articles(posted: DataFrame, catalogue_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append a stream of posted article records (posted field names, as
     read with the fixed schema) to the catalogue folder."""
@@ -44,35 +41,24 @@ def utc_day(received_at: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(received_at.cast("timestamp")) / 86_400_000_000).cast("int"))
 
 
-def new_posts(batch: DataFrame, batch_id: int, taken_dir: str) -> DataFrame:
-    """Each post of a micro-batch once, without those that another batch took.
-    A replayed batch takes the same posts again."""
-    spark = batch.sparkSession
-    posts = batch.dropDuplicates(["post_id"]).withColumn("day", utc_day(F.col("received_at")))
-    days = [r["day"] for r in posts.select("day").distinct().collect()]
-    spark.createDataFrame([], TAKEN).write.mode("append").partitionBy("day", "batch_id").parquet(taken_dir)
-    taken = spark.read.schema(TAKEN).parquet(taken_dir).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
-    return posts.join(taken.select("post_id"), "post_id", "left_anti").persist()
-
+def once(posts: DataFrame) -> DataFrame:
+    """Each post of a stream once, however late its copies arrive.
 
-def record_posts(posts: DataFrame, batch_id: int, taken_dir: str) -> None:
-    """Record posts as taken by a batch, once all its output is written:
-    writing here makes Spark read cached rows of the same folder anew."""
-    posts.select("post_id", "day", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("day", "batch_id").parquet(taken_dir)
+    Spark keeps the ids taken as keyed state beside the checkpoint, so a batch
+    looks up only its own posts, whatever came before. For long streams keep
+    the state on disk: ``feedloom.session.SUGGESTED_CONF`` names the setting.
+    """
+    return posts.dropDuplicates(["post_id"])
 
 
 def stream_actions(
     posts: DataFrame, log_dir: str, quarantine_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Decode posted rating payloads; append admitted records to the rating
-    log (JSON lines userId, newsId, rating) and quarantine the rest. Posts
-    taken are recorded in ``<checkpoint>-taken``."""
+    log (JSON lines userId, newsId, rating) and quarantine the rest."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        taken = new_posts(batch, batch_id, f"{checkpoint}-taken")
-        records = admitted_records(taken.select("post_id", "received_at", "body")).persist()
+        records = admitted_records(batch.select("post_id", "received_at", "body")).persist()
         ok = records.where("admitted").select(
             "post_id", "elem",
             F.col("user_id").alias("userId"), F.col("news_id").alias("newsId"), "rating",
@@ -80,12 +66,10 @@ def stream_actions(
         ok.write.mode("overwrite").json(f"{log_dir}/batch_id={batch_id}")
         bad = records.where(~F.col("admitted")).select("post_id", "elem", "reason", "body")
         bad.write.mode("overwrite").json(f"{quarantine_dir}/batch_id={batch_id}")
-        record_posts(taken, batch_id, f"{checkpoint}-taken")
         records.unpersist()
-        taken.unpersist()
 
     return (
-        posts.writeStream.foreachBatch(write)
+        once(posts).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -102,7 +86,7 @@ def stream_ingest_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigge
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        taken = new_posts(batch, batch_id, f"{checkpoint}-taken")
+        taken = batch.withColumn("day", utc_day(F.col("received_at"))).persist()
         recs = admitted_records(taken.select("post_id", "body")).groupBy("post_id").agg(F.sum(F.col("admitted").cast("int")).alias("n"))
         admitted = F.coalesce("n", F.lit(0))
         partial = taken.select("post_id", "day").join(recs, "post_id", "left").groupBy("day").agg(
@@ -111,11 +95,10 @@ def stream_ingest_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigge
             F.sum((admitted == 0).cast("int")).alias("rejected"),
         )
         partial.write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
-        record_posts(taken, batch_id, f"{checkpoint}-taken")
         taken.unpersist()
 
     return (
-        posts.writeStream.foreachBatch(write)
+        once(posts).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -130,3 +113,48 @@ def read_ingest_counts(spark, out_dir: str) -> DataFrame:
         F.sum("admitted").cast("bigint").alias("admitted"),
         F.sum("rejected").cast("bigint").alias("rejected"),
     )
+
+
+def stream_trending_articles(posts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Rank each day's articles by how often readers opened them, in
+    ``out_dir/ranking``, kept current as posts arrive.
+
+    A post counts on the UTC day it was made (``sent_at``, else
+    ``received_at``), however late it comes. Each micro-batch writes its opens
+    per day under its batch id with overwrite, so a replay replaces them, and
+    then ranks only the days it touched anew.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        made = batch.select("post_id", "body", utc_day(F.coalesce("sent_at", "received_at")).alias("day"))
+        opens = admitted_records(made.select("post_id", "body")).where("admitted and rating > 0").join(made.select("post_id", "day"), "post_id")
+        opens = opens.groupBy("day", "news_id", "user_id").agg(F.count(F.lit(1)).alias("opens")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        _replace(opens, f"{out_dir}/opens", "day", "batch_id")
+        stored = spark.read.schema(OPENS).parquet(f"{out_dir}/opens")
+        days = [r["day"] for r in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        touched = stored.where(F.col("day").isin(days))
+        ranked = touched.groupBy("day", "news_id").agg(F.sum("opens").alias("opens"), F.count_distinct("user_id").alias("readers"))
+        place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("opens"), "news_id")) - 1
+        _replace(ranked.withColumn("pos", place.cast("int")), f"{out_dir}/ranking", "day")
+
+    return (
+        once(posts).writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+OPENS = "news_id bigint, user_id bigint, opens bigint, day date, batch_id bigint"
+RANKING = "news_id bigint, opens bigint, readers bigint, pos int, day date"
+
+
+def _replace(rows: DataFrame, folder: str, *parts: str) -> None:
+    """Write partitions, each in place of what it held before."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(folder)
+
+
+def read_trending_articles(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(day, news_id, pos, opens, readers) of every day seen so far."""
+    return spark.read.schema(RANKING).parquet(f"{out_dir}/ranking").select("day", "news_id", "pos", "opens", "readers")
