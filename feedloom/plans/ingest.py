@@ -229,9 +229,10 @@ def action_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     d = raw.agg(
         F.count(F.lit(1)).alias("read"), F.count_if(F.coalesce(ok_raw, F.lit(False))).alias("accepted")
     )
-    recs = admitted_records(posts.dropDuplicates(["post_id"]).select("post_id", "body"))
-    per_post = recs.groupBy("post_id").agg(F.sum(F.col("admitted").cast("int")).alias("n"))
-    p = per_post.agg(
+    # A post may hold no record at all, such as an empty list.
+    posts = posts.dropDuplicates(["post_id"]).select("post_id", "body")
+    per_post = admitted_records(posts).groupBy("post_id").agg(F.sum(F.col("admitted").cast("int")).alias("n"))
+    p = posts.select("post_id").join(per_post, "post_id", "left").fillna(0, ["n"]).agg(
         F.count(F.lit(1)).alias("read"),
         F.sum("n").alias("accepted"),
         F.sum((F.col("n") == 0).cast("int")).alias("rejected"),

@@ -125,3 +125,18 @@ def test_payload_decoding_and_admission(spark):
     assert dec[(0, 0)].user_text == "1" and dec[(0, 0)].news_text == "2" and dec[(0, 0)].rating == 5.0
     assert dec[(3, 1)].has_user is True and dec[(3, 1)].has_news is False
     assert dec[(4, 0)].corrupt is True and dec[(6, 0)].corrupt is True
+
+
+def test_posts_without_any_record_are_read_and_rejected(spark, tmp_path):
+    """The posts are made up; one holds an empty list."""
+    from feedloom.plans.ingest import action_reject_counts
+
+    tables = {
+        "action_log": ([(1, 2, 3.0), (1, None, 3.0)], "user_id bigint, news_id bigint, rating double"),
+        "db_actions": ([("1", "2X", 1.0), ("x", "2X", 1.0), ("1", "", 1.0)], "user_ref string, news_ref string, rating double"),
+        "action_posts": ([(1, "[]"), (1, "[]"), (2, '{"userId": 1, "newsId": 2}'), (3, "{")], "post_id bigint, body string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r["source"]: tuple(r)[1:] for r in action_reject_counts(spark, str(tmp_path)).collect()}
+    assert got == {"action_log": (2, 1, 1), "db_actions": (3, 1, 2), "action_posts": (3, 1, 2)}
