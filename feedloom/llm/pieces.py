@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from feedloom.llm.words import Block, Substrings, byte_blocks, mix
-from feedloom.session import saved
 from feedloom.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-# Longer words are filtered one by one in log space.
+# Words are parted where no piece crosses. What stays longer than this is
+# filtered one by one in log space.
 SHORT = 64
+# Bytes of text that a task works on at a time, and rows that it hands on.
+PORTION = 250_000
+ROWS = 500
 # Log weight of a byte piece where no ordinary piece fits.
 BYTE_WEIGHT = -12.0
 # Weights grow by this factor per byte they cover. Every path covers the same
@@ -112,13 +115,11 @@ class Sampler:
         self.sizes = np.append([len(p) for p in vocabulary.pieces], 0)
         self.shares = np.exp(self.log_weights + self.sizes * math.log(PER_BYTE))
 
-    def lattice(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """``[size - 1, place]``: the piece of that size that starts at that
-        place and does not reach past the place's word, or -1."""
-        left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(data))
-        found = np.full((min(self.longest, int(left.max(initial=1))), len(data)), -1, np.int32)
+    def _pieces(self, data: np.ndarray, left: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(size, places, ids) of all pieces that start at a place and have
+        at most ``left[place]`` bytes."""
         place, substrings = np.arange(len(data)), Substrings(data)
-        for size in range(1, len(found) + 1):
+        for size in range(1, min(self.longest, int(left.max(initial=1))) + 1):
             place = place[left[place] >= size]
             hashes = substrings.hashes(place, place + size)
             at = self.slots[(hashes >> SLOT).view(np.int64)]
@@ -129,25 +130,58 @@ class Sampler:
                 near = np.searchsorted(self.hashes[self.crowded], hashes[apart])
                 at[apart] = self.crowded[np.minimum(near, len(self.crowded) - 1)]
             same = self.hashes[at] == hashes
-            found[size - 1, place[maybe[same]]] = self.ids[at[same]]
+            yield size, place[maybe[same]], self.ids[at[same]]
+
+    def lattice(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """``[size - 1, place]``: the piece of that size that starts at that
+        place and does not reach past the place's word, or -1."""
+        left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(data))
+        found = np.full((min(self.longest, int(left.max(initial=1))), len(data)), -1, np.int32)
+        for size, place, ids in self._pieces(data, left):
+            found[size - 1, place] = ids
         found[0] = np.where(found[0] < 0, self.fallback[data], found[0])
         return found
 
+    def _parted(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """``starts`` with the places of long words that no piece crosses.
+
+        Every segmentation has a boundary there, so the parts can be sampled
+        apart without changing any share. Text without spaces falls into
+        short parts this way."""
+        found = [starts]
+        for word in np.flatnonzero(ends - starts > SHORT):
+            text = data[starts[word] : ends[word]]
+            crossed = np.zeros(len(text) + 1, np.int64)
+            for size, place, _ in self._pieces(text, np.arange(len(text), 0, -1)):
+                crossed[place + 1] += 1
+                crossed[place + size] -= 1
+            found.append(starts[word] + np.flatnonzero(np.cumsum(crossed[:-1]) == 0))
+        return np.unique(np.concatenate(found)) if len(found) > 1 else starts
+
     def encode(self, texts: pa.Array, seeds: np.ndarray) -> Iterator[pa.Array]:
         """Lists of piece ids for the texts of a column, block by block."""
-        for first, data, offsets in byte_blocks(texts):
+        for first, data, offsets in byte_blocks(texts, PORTION):
             # A word starts with its leading spaces.
             space = data == 32
             start = np.zeros(len(data), bool)
             start[1:] = space[1:] & ~space[:-1]
             start[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
             starts = np.flatnonzero(start)
+            starts = self._parted(data, starts, np.append(starts[1:], len(data))[: len(starts)])
+            stops = np.append(starts[1:], len(data))[: len(starts)]
             bounds = np.searchsorted(starts, offsets)
-            block = Block(first, data, offsets, starts, np.append(starts[1:], len(data))[: len(starts)], bounds)
             count = np.diff(bounds)
             place = np.arange(len(starts)) - np.repeat(bounds[:-1], count)
             draws = mix(np.repeat(seeds[first : first + len(count)], count) + mix(place.astype(np.uint64)))
-            ids, ends = self._sample(block, draws)
+            ids, ends, done = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
+            edges = np.unique(np.searchsorted(starts, np.arange(0, len(data) + PORTION, PORTION)))
+            for a, z in zip(edges[:-1], edges[1:]):
+                part = Block(first, data[starts[a] : stops[z - 1]], offsets, starts[a:z] - starts[a], stops[a:z] - starts[a], bounds)
+                found, end = self._sample(part, draws[a:z])
+                ids.append(found)
+                ends.append(end + done)
+                done += len(found)
+            ids, ends = np.concatenate(ids), np.concatenate(ends)
             yield pa.ListArray.from_arrays(pa.array(np.append(0, ends)[bounds], pa.int32()), pa.array(ids, pa.int32()))
 
     def _sample(self, block: Block, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -254,7 +288,9 @@ def _with_column(df: DataFrame, name: str, kind, make) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column = make()
         for batch in batches:
-            yield batch.append_column(name, column(batch))
+            for first in range(0, len(batch), ROWS):
+                part = batch.slice(first, ROWS)
+                yield part.append_column(name, column(part))
 
     return df.mapInArrow(run, StructType([*df.schema.fields, StructField(name, kind)]))
 
@@ -290,7 +326,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def make():
         def column(batch: pa.RecordBatch) -> pa.Array:
             lists = batch.column("pieces")
-            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy(zero_copy_only=False)
             texts = [shared.value.decode(ids[a:z]) for a, z in zip(ends[:-1], ends[1:])]
             return pa.array(texts, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
 
@@ -310,8 +346,6 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     exactly the document's text."""
     known = vocabulary()
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    # Written in between, so that no task runs both steps, each with the
-    # vocabulary in memory, at once.
-    return decode(saved(encode(documents, known), "pieces"), known).select(
+    return decode(encode(documents, known), known).select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("text").eqNullSafe(F.col("decoded")).alias("lossless")
     )
