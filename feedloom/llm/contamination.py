@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.words import blocks, gram_hashes
+from feedloom.llm.words import blocks, gram_hashes, without
 from feedloom.session import saved
 from feedloom.sources.tables import read_table
 
@@ -167,8 +167,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``documents`` without those that hold a copy of a benchmark item."""
-    found = find_contamination(documents, benchmark, threshold).select(F.col("doc_id").alias("_found")).distinct()
-    return documents.join(found, F.col("doc_id").cast("bigint") == F.col("_found"), "left_anti")
+    return without(documents, find_contamination(documents, benchmark, threshold).select("doc_id").distinct())
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

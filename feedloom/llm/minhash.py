@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.components import connected_components
-from feedloom.llm.words import blocks, gram_hashes, mix
+from feedloom.llm.words import blocks, gram_hashes, mix, without
 from feedloom.session import saved
 from feedloom.sources.tables import read_table
 
@@ -217,8 +217,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` without those that :func:`near_duplicates` does not
     keep; one document of each class stays."""
-    dropped = near_duplicates(documents, words, percent).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped, F.col("doc_id").cast("bigint") == F.col("_dropped"), "left_anti")
+    return without(documents, near_duplicates(documents, words, percent).where("not kept").select("doc_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

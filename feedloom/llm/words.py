@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Texts are worked on in blocks of about this many bytes; a longer text makes
 # a block of its own.
@@ -40,6 +42,13 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` without those whose doc_id stands in the only column of
+    ``ids``. Rows are carried as one struct, so no column name can clash."""
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("bigint").alias("id"))
+    return rows.join(ids.toDF("id"), "id", "left_anti").select("row.*")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole word."""
     x = x ^ (x >> np.uint64(30))

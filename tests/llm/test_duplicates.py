@@ -6,7 +6,9 @@ import random
 import numpy as np
 import pytest
 
-from feedloom.llm import lines, minhash, passages, vectors
+from pyspark.sql import functions as F
+
+from feedloom.llm import contamination, lines, minhash, passages, vectors
 
 SCHEMA = "doc_id bigint, text string, score int, place string"
 
@@ -117,6 +119,17 @@ def test_lines_with_a_fifth_of_their_words_edited_go(spark):
     assert [r["n_removed"] for r in found.orderBy("doc_id").collect()] == want
 
 
+def test_no_column_name_clashes(spark, documents):
+    """Extra columns carry the names that the operators use inside."""
+    names = ["_found", "_dropped", "_doc", "_kept", "_lines", "_filled", "_gone", "id", "row", "kept", "lines", "filled", "gone", "none", "place", "component_id", "item_id", "lang"]
+    table = documents.select("doc_id", "text", *[F.lit(name).alias(name) for name in names])
+    items = spark.createDataFrame([(1, made_up_texts()[5][1], "x")], "item_id bigint, text string, _found string")
+    for left in (minhash.drop_near_duplicates(table), contamination.drop_contaminated(table, items), lines.drop_repeated_lines(table)):
+        rows = left.collect()
+        assert left.columns == table.columns and 0 < len(rows) < table.count()
+        assert all(r[name] == name for r in rows for name in names)
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert minhash.near_duplicates(none).count() == 0
