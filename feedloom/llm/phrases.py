@@ -3,8 +3,8 @@
 A phrase is as strong as its weakest cut: its count squared, over the counts
 of the part before and the part after the cut, in millionths.
 
-1. One pass counts words and pairs. Pairs that are frequent enough are the
-   frontier from which longer phrases grow.
+1. One pass counts words, another the pairs of words that are frequent enough
+   themselves. Frequent pairs are the frontier from which longer phrases grow.
 2. A phrase occurs no more often than the pair it starts with. The count of
    that pair over the count of its first word therefore bounds the pair's own
    score and that of every phrase that starts with it.
@@ -16,8 +16,8 @@ of the part before and the part after the cut, in millionths.
    is complete, ties included.
 
 Words are counted exactly, by dictionary codes inside tasks and by their text
-between tasks. Tasks of the second pass get a bit table of fixed size that
-only lets phrases around unchosen pairs pass by.
+between tasks. Tasks get a bit table of fixed size for the words or pairs that
+matter; it only saves them the phrases around others, the joins decide.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ UNKNOWN = "und"
 # The first expansion takes so many times the pairs asked for.
 AHEAD = 4
 # Words that a task counts at a time.
-PORTION = 2_000_000
+PORTION = 200_000
 FILTER_BITS = 2**22
 _SALTS = 64
 
@@ -120,15 +120,12 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[_Portion]:
         yield _Portion(words, langs, after, list(names))
 
 
-def _words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and pairs; the empty phrase counts all words."""
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words; the empty phrase counts all of them."""
     for p in _portions(batches):
         total = np.bincount(p.langs, p.counts).astype(np.int64)
         yield p.batch(np.arange(len(total)), pa.array([b""] * len(total), pa.large_binary()), total)
         yield p.batch(p.langs, p.words, p.counts)
-        start = np.flatnonzero(p.after)
-        first, second, _, counts = p.phrases(p.codes[start], start + 1)
-        yield p.batch(p.langs[first], p.joined(p.words.take(pa.array(first)), second), counts)
 
 
 def _bits(phrases: pa.Array) -> np.ndarray:
@@ -138,6 +135,31 @@ def _bits(phrases: pa.Array) -> np.ndarray:
     return (mix(Substrings(data[: offsets[-1]]).hashes(offsets[:-1], offsets[1:])) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
+def _chosen(phrases: DataFrame) -> np.ndarray:
+    """The filter for a table of phrases."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_bits(batch.column(0))))], names=["bit"])
+
+    chosen = np.zeros(FILTER_BITS, bool)
+    chosen[phrases.select("phrase").mapInArrow(run, "bit bigint").distinct().toArrow()["bit"].to_numpy()] = True
+    return chosen
+
+
+def _pairs(frequent: np.ndarray):
+    """Counts of pairs of words whose bits are set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for p in _portions(batches):
+            wanted = frequent[_bits(p.words)][p.codes]
+            start = np.flatnonzero(p.after[:-1] & wanted[:-1] & wanted[1:])
+            first, second, _, counts = p.phrases(p.codes[start], start + 1)
+            yield p.batch(p.langs[first], p.joined(p.words.take(pa.array(first)), second), counts)
+
+    return run
+
+
 def _triples(chosen: np.ndarray):
     """Counts of three-word phrases that start or end with a pair whose bit
     is set. Whether a phrase passes depends on its words alone, so those that
@@ -161,7 +183,10 @@ def _triples(chosen: np.ndarray):
 
 
 def _total(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= F.lit(LEAST)) | (F.col("phrase") == ""))
+    """Phrases that occur often enough, with their sums. Portions are summed
+    up already and share few rare phrases, so they are dealt out as they are
+    rather than gathered in memory first."""
+    return counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= F.lit(LEAST)) | (F.col("phrase") == ""))
 
 
 def _millionths(a: Column, l: Column, r: Column) -> Column:
@@ -190,14 +215,7 @@ def _counted(phrases: DataFrame, counts: DataFrame, **parts: Column) -> DataFram
 def _settled(documents: DataFrame, counts: DataFrame, pairs: DataFrame, floor: DataFrame, absorbed: int) -> DataFrame:
     """Candidates around the pairs whose bound reaches ``floor``."""
     frontier = pairs.join(floor, "lang").where("bound >= floor").drop("floor", "bound")
-
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_bits(batch.column(0))))], names=["bit"])
-
-    chosen = np.zeros(FILTER_BITS, bool)
-    chosen[frontier.select("phrase").mapInArrow(bits, "bit bigint").distinct().toArrow()["bit"].to_numpy()] = True
-    triples = saved(_total(documents.mapInArrow(_triples(chosen), _COUNTS)), "triples")
+    triples = saved(_total(documents.mapInArrow(_triples(_chosen(frontier)), _COUNTS)), "triples")
 
     word = lambda i: F.get(F.split("phrase", " "), F.lit(i))
     start, end = F.substring_index("phrase", " ", 2), F.substring_index("phrase", " ", -2)
@@ -225,13 +243,15 @@ def strongest_phrases(documents: DataFrame, top: int = TOP, absorbed: int = ABSO
     language in all, and ``score``.
     """
     documents = documents.select("lang", "text").where("text is not null")
-    counts = saved(_total(documents.mapInArrow(_words_and_pairs, _COUNTS)), "word-counts")
+    words = saved(_total(documents.mapInArrow(_words, _COUNTS)), "words")
+    pairs = saved(_total(documents.mapInArrow(_pairs(_chosen(words)), _COUNTS)), "pairs")
+    counts = words.unionByName(pairs)
     pairs = _counted(
-        counts.where("phrase like '% %'").withColumnRenamed("n", "a"), counts.where("phrase not like '% %'"),
+        pairs.withColumnRenamed("n", "a"), words,
         l=F.substring_index("phrase", " ", 1), r=F.substring_index("phrase", " ", -1),
     )
     pairs = pairs.withColumn("score", _millionths(F.col("a"), F.col("l"), F.col("r"))).withColumn("bound", _millionths(F.col("a"), F.col("l"), F.col("a")))
-    pairs = saved(pairs, "pairs")
+    pairs = saved(pairs, "scored-pairs")
 
     ahead = AHEAD * top
     floor = saved(_value_at(pairs, "bound", ahead), "frontier")
@@ -253,8 +273,7 @@ def strongest_phrases(documents: DataFrame, top: int = TOP, absorbed: int = ABSO
     salted = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(_SALTS))).orderBy(*order)
     first = found.join(both.select("lang", "floor"), "lang").where("score >= floor").withColumn("rank", F.row_number().over(salted)).where(F.col("rank") <= top)
     first = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint")).where(F.col("rank") <= top)
-    words = counts.where("phrase = ''").select("lang", "n")
-    return first.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return first.join(words.where("phrase = ''").select("lang", "n"), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
