@@ -4,14 +4,14 @@ import json
 
 ARTICLES = [
     # news_id, tag, pv, publish_time
-    (1, "娱乐,明星", 900, "20160101"),
-    (2, "娱乐,探索", 900, "20160103"),
-    (3, "探索,科技", 700, "20160102"),
-    (4, "英超,体育", 500, "20160105"),
-    (5, "中超,体育", 500, "20160105"),
-    (6, "娱乐,电影", 100, "20160104"),
-    (7, None, 9999, "20160101"),
-    (8, "娱乐,新闻", None, "20160105"),
+    (1, "音乐,歌手", 900, "20260201"),
+    (2, "音乐,探险", 900, "20260203"),
+    (3, "探险,海洋", 700, "20260202"),
+    (4, "冰超,球类", 500, "20260205"),
+    (5, "沙超,球类", 500, "20260205"),
+    (6, "音乐,短片", 100, "20260204"),
+    (7, None, 9999, "20260201"),
+    (8, "音乐,速递", None, "20260205"),
 ]
 
 ACTIONS = [
@@ -28,16 +28,16 @@ ACTIONS = [
 
 # request_id, user_id, tags, expected tag lists, pooled CF list, feed
 CASES = [
-    (1, 10, "娱乐,探索", [[2, 6, 8], [2, 3]], [3, 3, 4, 6, 5], [2, 3, 2, 3, 6, 4, 3, 6, 8, 5]),
-    (2, 99, "娱乐", [[2, 1, 6, 8]], [], [2, 1, 6, 8]),
+    (1, 10, "音乐,探险", [[2, 6, 8], [2, 3]], [3, 3, 4, 6, 5], [2, 3, 2, 3, 6, 4, 3, 6, 8, 5]),
+    (2, 99, "音乐", [[2, 1, 6, 8]], [], [2, 1, 6, 8]),
     (3, 99, "超", [[4, 5]], [], [4, 5]),
     (4, 99, "乐_探", [[2]], [], [2]),
     (5, 99, "", [[2, 1, 3, 4, 5, 6, 8]], [], [2, 1, 3, 4, 5, 6, 8]),
-    (6, 99, "探索,探索", [[2, 3]], [], [2, 3]),
-    (7, 99, "娱乐,探索,体育", [[2, 1, 6, 8], [2, 3], [4, 5]], [], [2, 4, 2, 5, 1, 3, 6, 8]),
-    (8, 40, "体育", [[4, 5]], [3, 1, 1, 3, 4, 6, 2], [4, 3, 5, 1, 1, 3, 4, 6, 2]),
-    (9, 20, "汽车", [[]], [6, 2, 5], [6, 2, 5]),
-    (10, 99, "汽车", [[]], [], []),
+    (6, 99, "探险,探险", [[2, 3]], [], [2, 3]),
+    (7, 99, "音乐,探险,球类", [[2, 1, 6, 8], [2, 3], [4, 5]], [], [2, 4, 2, 5, 1, 3, 6, 8]),
+    (8, 40, "球类", [[4, 5]], [3, 1, 1, 3, 4, 6, 2], [4, 3, 5, 1, 1, 3, 4, 6, 2]),
+    (9, 20, "飞艇", [[]], [6, 2, 5], [6, 2, 5]),
+    (10, 99, "飞艇", [[]], [], []),
 ]
 
 
