@@ -119,6 +119,19 @@ def test_lines_with_a_fifth_of_their_words_edited_go(spark):
     assert [r["n_removed"] for r in found.orderBy("doc_id").collect()] == want
 
 
+def test_most_lines_at_the_edit_bound_go(spark):
+    draw, rows = random.Random(6), []
+    for _ in range(400):
+        line = [f"{draw.choice('abcdefgh')}{draw.randrange(400)}" for _ in range(draw.randint(10, 90))]
+        copy = list(line)
+        for k in draw.sample(range(len(line)), len(line) // 5):
+            copy[k] = f"new{draw.randrange(400)}"
+        rows += [" ".join(line), " ".join(copy)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string"))
+    removed = {r["doc_id"] for r in found.where("n_removed = 1").collect()}
+    assert all(i % 2 for i in removed) and len(removed) > 0.9 * 400
+
+
 def test_no_column_name_clashes(spark, documents):
     """Extra columns carry the names that the operators use inside."""
     names = ["_found", "_dropped", "_doc", "_kept", "_lines", "_filled", "_gone", "id", "row", "kept", "lines", "filled", "gone", "none", "place", "component_id", "item_id", "lang"]
