@@ -3,8 +3,10 @@
 import pytest
 
 from feedloom.operators import shared_lists
-from feedloom.plans.feeds import cut_tag_lists, lists_by_tag_for, tag_lists_for, whole_tag_lists
-from tests.fixtures import CASES, actions_df, articles_df, requests_df
+from feedloom.plans import insights
+from feedloom.plans.feeds import cut_tag_lists, encode_feeds_for, lists_by_tag_for, tag_lists_for, whole_tag_lists
+from feedloom.plans.serving import build_feeds, build_whole_feeds
+from tests.fixtures import CASES, actions_df, articles_df, pool_df, requests_df
 
 
 def test_only_skipped_ranks_are_kept_for_a_reader(spark):
@@ -23,3 +25,16 @@ def test_lists_are_whole_however_rankings_meet_them(spark, monkeypatch, copied):
     lists = {(r.request_id, r.list_no): r["items"] for r in lists_by_tag_for(args[0], whole_tag_lists(*args)).collect()}
     assert lists == {(rid, no): ids for rid, _, _, tags, *_ in CASES for no, ids in enumerate(tags)}
     assert tag_lists_for(*args).count() == sum(map(len, lists.values()))
+
+
+def test_whole_feeds_give_the_same_answers_as_their_rows(spark):
+    articles = articles_df(spark)
+    options = {"pool": pool_df(spark)}
+    args = requests_df(spark), articles, actions_df(spark)
+    rows, whole = build_feeds(*args, **options), build_whole_feeds(*args, **options)
+    assert {r.request_id: r.feed for r in whole.collect()} == {rid: feed for rid, *_, feed in CASES}
+    same = lambda a, b: sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+    assert same(encode_feeds_for(args[0], rows, "feed"), encode_feeds_for(args[0], whole, "feed"))
+    assert same(insights.exposure_in(rows, articles), insights.exposure_in(whole, articles))
+    records = spark.createDataFrame([(1, 3), (1, 999), (None, 3)], "request_id bigint, news_id bigint")
+    assert same(insights.attribute(records, rows).select("request_id", "news_id", "pos"), insights.attribute(records, whole))
