@@ -132,6 +132,19 @@ def test_most_lines_at_the_edit_bound_go(spark):
     assert all(i % 2 for i in removed) and len(removed) > 0.9 * 400
 
 
+def test_every_line_within_the_edit_bound_goes(spark):
+    draw, rows = random.Random(7), []
+    for n in [*range(5, 45)] * 40:
+        line = [f"{draw.choice('abcdefgh')}{draw.randrange(900)}" for _ in range(n)]
+        copy = list(line)
+        for k in range(n // 5):
+            at = draw.randrange(len(copy))
+            copy[at : at + draw.randint(0, 1)] = [f"new{draw.randrange(900)}"]
+        rows += draw.sample([" ".join(line), " ".join(copy)], 2)
+    found = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string"))
+    assert [r["doc_id"] for r in found.where("n_removed = 1").orderBy("doc_id").collect()] == list(range(1, len(rows), 2))
+
+
 def test_no_column_name_clashes(spark, documents):
     """Extra columns carry the names that the operators use inside."""
     names = ["_found", "_dropped", "_doc", "_kept", "_lines", "_filled", "_gone", "id", "row", "kept", "lines", "filled", "gone", "none", "place", "component_id", "item_id", "lang"]
