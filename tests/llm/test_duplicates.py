@@ -119,6 +119,15 @@ def test_lines_with_a_fifth_of_their_words_edited_go(spark):
     assert [r["n_removed"] for r in found.orderBy("doc_id").collect()] == want
 
 
+def test_long_unlike_lines_are_told_apart_by_their_marks(spark):
+    """Else every two long lines with a common key are compared word by word."""
+    line = lambda name, edited=0: " ".join(f"{'x' if i < edited else name}{i}" for i in range(250))
+    rows = spark.createDataFrame([(line("a"), line("b"), False), (line("a"), line("a", edited=50), True)], "a string, b string, near boolean")
+    marked = lambda name: F.struct(lines._words(F.col(name)).alias("words"), lines._mark(F.col(name)).alias("mark")).alias(name)
+    found = rows.select("near", marked("a"), marked("b")).select("near", lines._near("a", "b").alias("found"))
+    assert all(row["found"] == row["near"] for row in found.collect())
+
+
 def test_most_lines_at_the_edit_bound_go(spark):
     draw, rows = random.Random(6), []
     for _ in range(400):
