@@ -8,6 +8,10 @@ which a reader needs the first k + (ranks skipped) rows. Rankings are packed
 into arrays of doubling length, and each list takes the shortest one that
 holds all of it. The lists themselves appear in the last step, whose rows are
 not shuffled any more.
+
+Lists cut from one ranking are written next to each other. Repeated ids then
+fall within the reach of the compression of written tables, which otherwise
+take many times the space.
 """
 
 from __future__ import annotations
@@ -93,6 +97,14 @@ def hand_out(wanted: DataFrame, cuts: DataFrame, ranked: DataFrame) -> DataFrame
     return rows.select(*[c for c in wanted.columns if c not in ("ranking", "length", "skipped", "n")], F.coalesce(items, empty).alias("items"))
 
 
+def side_by_side(wanted: DataFrame, *order: str) -> DataFrame:
+    """``wanted`` written in ``order``, so that like lists follow each other.
+    A list that many ask for is many tasks' work. The number of parts is set,
+    as few rows here become many later."""
+    parts = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return saved(wanted.repartitionByRange(parts, *order).sortWithinPartitions(*order), "wanted-lists")
+
+
 def with_places(wanted: DataFrame) -> DataFrame:
     """``wanted`` (request_id, list_no, n, ...) with what decides where a list
     stands in the feed: the total length ``before`` it, and the lengths

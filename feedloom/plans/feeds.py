@@ -16,7 +16,7 @@ from feedloom.operators.actions import valid_actions
 from feedloom.operators.catalog import catalogue, join_tags as match_tags
 from feedloom.operators.cf import pooled_list_lengths
 from feedloom.operators.interleave import dedupe_feed, interleave_fold as fold_lists
-from feedloom.operators.shared_lists import cut_lists, hand_out, with_places
+from feedloom.operators.shared_lists import cut_lists, hand_out, side_by_side, with_places
 from feedloom.operators.tag_index import TagIndex
 from feedloom.plans.catalog import requested_tags, top_per_tag_lists
 from feedloom.session import saved
@@ -44,8 +44,7 @@ def whole_tag_lists(
     rt = saved(requested_tags(requests), "requested-tags")
     cuts, ranked = cut_tag_lists(rt, articles, actions, k, exact)
     wanted = rt.withColumnRenamed("tag", "list").join(cuts, ["user_id", "list"], "left")
-    # Dealt out by request, as a busy reader's lists are many tasks' work.
-    wanted = wanted.select("request_id", "list_no", "list", "ranking", "n", "length", "skipped").repartition("request_id")
+    wanted = side_by_side(wanted, "list", "user_id", "request_id").select("request_id", "list_no", "list", "ranking", "n", "length", "skipped")
     return hand_out(wanted, cuts, ranked).select("request_id", "list_no", F.col("list").alias("tag"), "items")
 
 

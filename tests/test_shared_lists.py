@@ -1,11 +1,13 @@
 """Lists kept as cuts of shared rankings."""
 
+from itertools import groupby
+
 import pytest
 
 from feedloom.operators import shared_lists
 from feedloom.plans import insights
-from feedloom.plans.feeds import cut_tag_lists, encode_feeds_for, lists_by_tag_for, tag_lists_for, whole_tag_lists
-from feedloom.plans.serving import build_feeds, build_whole_feeds
+from feedloom.plans.feeds import cut_tag_lists, encode_feeds_for, lists_by_tag_for, tag_lists_for, whole_tag_lists, whole_top_lists
+from feedloom.plans.serving import build_feeds, build_whole_feeds, feed_lists
 from tests.fixtures import CASES, actions_df, articles_df, pool_df, requests_df
 
 
@@ -38,3 +40,21 @@ def test_whole_feeds_give_the_same_answers_as_their_rows(spark):
     assert same(insights.exposure_in(rows, articles), insights.exposure_in(whole, articles))
     records = spark.createDataFrame([(1, 3), (1, 999), (None, 3)], "request_id bigint, news_id bigint")
     assert same(insights.attribute(records, rows).select("request_id", "news_id", "pos"), insights.attribute(records, whole))
+
+
+@pytest.mark.parametrize("kind", ["tag lists"])
+def test_like_lists_are_written_next_to_each_other(spark, kind):
+    articles = spark.createDataFrame([(i, "ab" if i % 2 else "cd", 1000 - i, None) for i in range(20)], "news_id bigint, tag string, pv bigint, publish_time string")
+    asked = [(i, "GET", f"/getrecommend?userid={i}&tag={'ab' if i % 2 else 'cd'}", None) for i in range(400)]
+    requests = spark.createDataFrame(asked, "request_id bigint, method string, url string, body string")
+    actions = spark.createDataFrame([], "user_id bigint, news_id bigint, rating double")
+    if kind == "tag lists":
+        lists = whole_tag_lists(requests, articles, actions)
+    elif kind == "top lists":
+        lists = whole_top_lists(requests, articles)
+    else:
+        lists = feed_lists(requests, articles, actions, by_ranking=kind == "feed rows").where("size(items) > 0")
+    rows = lists.select("items").collect()
+    assert len(rows) == 400
+    # Each part may begin with another list.
+    assert len(list(groupby(tuple(r["items"]) for r in rows))) <= int(spark.conf.get("spark.sql.shuffle.partitions")) + 2
