@@ -42,7 +42,7 @@ def test_whole_feeds_give_the_same_answers_as_their_rows(spark):
     assert same(insights.attribute(records, rows).select("request_id", "news_id", "pos"), insights.attribute(records, whole))
 
 
-@pytest.mark.parametrize("kind", ["tag lists", "top lists"])
+@pytest.mark.parametrize("kind", ["tag lists", "top lists", "feed rows", "whole feeds"])
 def test_like_lists_are_written_next_to_each_other(spark, kind):
     articles = spark.createDataFrame([(i, "ab" if i % 2 else "cd", 1000 - i, None) for i in range(20)], "news_id bigint, tag string, pv bigint, publish_time string")
     asked = [(i, "GET", f"/getrecommend?userid={i}&tag={'ab' if i % 2 else 'cd'}", None) for i in range(400)]
